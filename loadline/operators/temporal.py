@@ -51,6 +51,7 @@ def trailing_features(
     count_days: Sequence[int] = (),
     horizon_days: int | None = None,
     label: str = "injured_next_7d",
+    label_kind: str = "flag",
     bucket_days: int = DEFAULT_BUCKET_DAYS,
 ) -> DataFrame:
     """Trailing workload, congestion and counts at anchors, and a look-ahead label.
@@ -65,7 +66,8 @@ def trailing_features(
       congestion_index mean of consecutive history gaps, each floored to whole days,
                       between history times inside [t - C days, t); NULL under two times
       match_count_{N}d number of history rows in [t - N days, t)
-      ``label``        1 if an event lies in (t, t + H days], else 0
+      ``label``        1 if an event lies in (t, t + H days], else 0; with
+                      ``label_kind='count'`` the number of such events
     Rows tied with the anchor instant are never part of its features.
     """
     anchor_time = anchor_time or time
@@ -197,12 +199,13 @@ def trailing_features(
         feats.append(F.count(F.when(F.col("_h"), F.lit(1))).over(back(n)).cast("int"))
         names.append(f"match_count_{n}d")
     if events is not None and horizon_days:
-        feats.append(
-            F.coalesce(
-                F.max(F.when(F.col("_ev"), F.lit(1))).over(w.rangeBetween(1, horizon_days * DAY_US)),
-                F.lit(0),
-            ).cast("int")
-        )
+        ahead = w.rangeBetween(1, horizon_days * DAY_US)
+        if label_kind == "count":
+            feats.append(F.count(F.when(F.col("_ev"), F.lit(1))).over(ahead).cast("bigint"))
+        else:
+            feats.append(
+                F.coalesce(F.max(F.when(F.col("_ev"), F.lit(1))).over(ahead), F.lit(0)).cast("int")
+            )
         names.append(label)
 
     out = rows.select(
@@ -226,41 +229,44 @@ def running_position(
     order: Sequence[str | Column],
     counted: Column | None = None,
     name: str = "_pos",
+    counters: dict[str, Column] | None = None,
     bucket_days: int = DEFAULT_BUCKET_DAYS,
 ) -> DataFrame:
     """Running count of ``counted`` rows per entity, in ``order`` (which starts with ``time``).
 
-    Each row gets the number of counted rows at or before it. Computed without a
-    window over a whole entity: within (entity, time bucket), plus the totals of
-    the entity's earlier buckets from a small per-bucket table.
+    Each row gets the number of counted rows at or before it (column ``name``;
+    ``counters`` maps further output names to their own flags). Computed without
+    a window over a whole entity: within (entity, time bucket), plus the totals
+    of the entity's earlier buckets from a small per-bucket table.
     ``time`` must be a non-NULL timestamp column.
     """
     bw = bucket_days * DAY_US
-    flag = (counted if counted is not None else F.lit(True)).cast("int")
-    x = df.withColumn("_bk", F.floor(micros(time) / F.lit(bw))).withColumn("_cnt", flag)
-    local = x.withColumn(
-        "_local",
-        F.sum("_cnt").over(
-            Window.partitionBy(entity, "_bk")
-            .orderBy(*order)
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ),
+    flags = dict(counters or {})
+    if not flags:
+        flags[name] = counted if counted is not None else F.lit(True)
+    tmp = {out: f"_cnt{i}" for i, out in enumerate(flags)}
+    x = df.withColumn("_bk", F.floor(micros(time) / F.lit(bw)))
+    for out, flag in flags.items():
+        x = x.withColumn(tmp[out], flag.cast("int"))
+    w_local = (
+        Window.partitionBy(entity, "_bk")
+        .orderBy(*order)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    totals = x.groupBy(entity, "_bk").agg(F.sum("_cnt").alias("_n"))
-    offsets = totals.withColumn(
-        "_off",
-        F.coalesce(
-            F.sum("_n").over(
-                Window.partitionBy(entity).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).drop("_n")
-    return (
-        local.join(offsets, [entity, "_bk"], "inner")
-        .withColumn(name, (F.col("_local") + F.col("_off")).cast("long"))
-        .drop("_bk", "_cnt", "_local", "_off")
+    local = x
+    for out in flags:
+        local = local.withColumn(f"{tmp[out]}_l", F.sum(tmp[out]).over(w_local))
+    totals = x.groupBy(entity, "_bk").agg(*[F.sum(tmp[o]).alias(f"{tmp[o]}_n") for o in flags])
+    w_prev = Window.partitionBy(entity).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        entity, "_bk",
+        *[F.coalesce(F.sum(f"{tmp[o]}_n").over(w_prev), F.lit(0)).alias(f"{tmp[o]}_o") for o in flags],
     )
+    out_df = local.join(offsets, [entity, "_bk"], "inner")
+    for out in flags:
+        out_df = out_df.withColumn(out, (F.col(f"{tmp[out]}_l") + F.col(f"{tmp[out]}_o")).cast("long"))
+    drop = ["_bk"] + [c for o in flags for c in (tmp[o], f"{tmp[o]}_l", f"{tmp[o]}_o")]
+    return out_df.drop(*drop)
 
 
 def asof_match(
