@@ -15,6 +15,7 @@ from loadline.operators.silver import silver_injuries as _silver_injuries
 from loadline.operators.temporal import previous_row, running_position, trailing_features
 from loadline.functions.columns import status_rank
 from loadline.sources import pages as P
+from loadline.sources.manifest import fetch_manifest as M_fetch_manifest
 from loadline.sources.weather import weather_extract, weather_rows
 from loadline.sources.tables import read_table
 
@@ -193,3 +194,8 @@ def enrich_player_match(spark: SparkSession, root: str) -> DataFrame:
         "player_id", "match_id", "match_date", "kickoff_ts", "minutes_played", "competition_tier",
         "temperature_c", "days_since_last_match", "injuries_next_7d",
     )
+
+
+def fetch_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """URLs to fetch: a profile page per player and a daily weather response per injury date."""
+    return M_fetch_manifest(read_table(spark, root, "players"), read_table(spark, root, "injuries"))
