@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from loadline.context import DAY_US, workspace, write_table
 from loadline.functions.columns import micros, season_label
 from loadline.operators import evaluation as EV
 from loadline.operators import logistic as LR
+from loadline.operators import survival as SV
 from loadline.operators.temporal import asof_match
 from loadline.plans import gold
 from loadline.plans.tables import match_weather
@@ -45,18 +47,23 @@ def pr_auc(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ survival
 
 
-def survival_frame(training: DataFrame, injuries: DataFrame) -> DataFrame:
-    """Time in days from each anchor to the player's next injury, or to the end of observation."""
+def survival_frame(training: DataFrame, injuries: DataFrame,
+                   carry: list[str] | None = None) -> DataFrame:
+    """Time in days from each anchor to the player's next injury, or to the end of observation.
+
+    ``carry`` names training columns (covariates, scores) kept on each row.
+    """
+    carry = list(carry or [])
     inj = injuries.where(F.col("player_id").isNotNull() & F.col("date_start").isNotNull()).select(
         "player_id", "date_start", "injury_id"
     )
     ends = training.agg(F.max("anchor_ts").alias("a")).first()["a"]
     inj_end = inj.agg(F.max("date_start").alias("i")).first()["i"]
     end = max(v for v in (ends, inj_end) if v is not None) if (ends or inj_end) else None
-    anchors = training.select("player_id", "match_id", "anchor_ts")
+    anchors = training.select("player_id", "match_id", "anchor_ts", *carry)
     nxt = asof_match(
-        anchors, inj, entity="player_id", probe_time="anchor_ts", target_time="date_start",
-        target_tiebreak="injury_id", target_cols=["date_start"], direction="forward",
+        anchors.select("player_id", "match_id", "anchor_ts"), inj, entity="player_id",
+        probe_time="anchor_ts", target_time="date_start", target_tiebreak="injury_id", target_cols=["date_start"], direction="forward",
         inclusive=False,
     ).select(F.col("player_id").alias("_p"), F.col("match_id").alias("_m"), "m_date_start")
     j = anchors.join(nxt, (anchors["player_id"] == nxt["_p"]) & (anchors["match_id"] == nxt["_m"]),
@@ -68,6 +75,7 @@ def survival_frame(training: DataFrame, injuries: DataFrame) -> DataFrame:
         "player_id", "match_id", "anchor_ts",
         ((until - micros("anchor_ts")) / F.lit(float(DAY_US))).alias("time_days"),
         event.cast("int").alias("event"),
+        *carry,
     )
 
 
@@ -75,6 +83,34 @@ def survival_labels(spark: SparkSession, root: str) -> DataFrame:
     return survival_frame(gold.gold_training(spark, root), read_table(spark, root, "injuries"))
 
 
+COX_COVARIATES = ["workload_7d", "workload_30d", "minutes_played"]
+
+
+def survival_model(spark: SparkSession, root: str) -> DataFrame:
+    """Cox model of time to next injury on workload covariates (Breslow ties).
+
+    One row per covariate; the Breslow cumulative baseline hazard per distinct
+    event time is written beside the model as a table.
+    """
+    training = gold.gold_training(spark, root)
+    rows = survival_frame(training, read_table(spark, root, "injuries"), carry=COX_COVARIATES)
+    fit, hazard = SV.cox_fit(rows, "time_days", "event", COX_COVARIATES,
+                             workspace(spark, root, "models", "cox_rows"))
+    write_table(hazard, workspace(spark, root, "models", "cox_baseline_hazard"))
+    return spark.createDataFrame(
+        [(c, b, math.exp(b), fit["n_rows"], fit["n_events"])
+         for c, b in zip(COX_COVARIATES, fit["coef"])],
+        "covariate string, coef double, exp_coef double, n_rows bigint, n_events bigint",
+    )
+
+
+def concordance_index(spark: SparkSession, root: str) -> DataFrame:
+    """Harrell's concordance of the 30-day workload with time to next injury."""
+    training = gold.gold_training(spark, root)
+    rows = survival_frame(training, read_table(spark, root, "injuries"), carry=[BASELINE_SCORE])
+    return SV.concordance(rows, "time_days", "event", BASELINE_SCORE)
+
+
 # ------------------------------------------------------------------ folds
 
 
