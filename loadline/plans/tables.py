@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loadline.context import workspace, write_table
 from loadline.functions.columns import strip_ws, utc_date
+from loadline.operators import fuzzy as FZ
 from loadline.operators import maintenance as M
 from loadline.operators.dedupe import current_fixtures, latest_per_key
 from loadline.operators.silver import split_appearances
@@ -199,3 +200,52 @@ def enrich_player_match(spark: SparkSession, root: str) -> DataFrame:
 def fetch_manifest(spark: SparkSession, root: str) -> DataFrame:
     """URLs to fetch: a profile page per player and a daily weather response per injury date."""
     return M_fetch_manifest(read_table(spark, root, "players"), read_table(spark, root, "injuries"))
+
+
+# Names within this many edits of a canonical name are candidates.
+NAME_MATCH_DISTANCE = 2
+
+
+def resolve_names(raw_names: DataFrame, players: DataFrame,
+                  max_distance: int = NAME_MATCH_DISTANCE) -> DataFrame:
+    """Map each distinct raw name to the player ids whose normalised names are nearest.
+
+    Returns raw_name, resolved_id (the single nearest id, else NULL), distance
+    (NULL beyond ``max_distance``) and candidates (nearest ids, ascending).
+    """
+    raw = raw_names.where(F.col("raw_name").isNotNull()).distinct().withColumn(
+        "norm", FZ.normalised_name("raw_name")
+    )
+    canon = players.where(F.col("name").isNotNull()).select(
+        "player_id", FZ.normalised_name("name").alias("ref")
+    )
+    near = FZ.near_names(raw.select("norm"), "norm", canon.select("ref"), "ref", max_distance)
+    near = near.join(canon, "ref").select("norm", "player_id", "distance")
+    best = near.groupBy("norm").agg(F.min("distance").alias("best"))
+    top = near.join(best, "norm").where(F.col("distance") == F.col("best")).groupBy("norm").agg(
+        F.min("best").alias("distance"),
+        F.array_sort(F.collect_set("player_id")).alias("candidates"),
+    )
+    out = raw.join(top, "norm", "left")
+    cands = F.coalesce(F.col("candidates"), F.array().cast("array<bigint>"))
+    return out.select(
+        "raw_name",
+        F.when(F.size(cands) == 1, cands[0]).cast("bigint").alias("resolved_id"),
+        F.col("distance").cast("int").alias("distance"),
+        cands.alias("candidates"),
+    )
+
+
+def entity_resolution(spark: SparkSession, root: str) -> DataFrame:
+    """Resolve the player names of the appearance and injury feeds to player ids.
+
+    Names that stay unresolved (no candidate or several) are written with
+    their candidates as a side table for review.
+    """
+    names = read_table(spark, root, "appearances").select(F.col("player_name").alias("raw_name")) \
+        .unionByName(read_table(spark, root, "injuries").select(F.col("player_name").alias("raw_name")))
+    resolved = write_table(resolve_names(names, read_table(spark, root, "players")),
+                           workspace(spark, root, "identity", "resolved_names"))
+    write_table(resolved.where(F.col("resolved_id").isNull()),
+                workspace(spark, root, "identity", "unresolved_names"))
+    return resolved
