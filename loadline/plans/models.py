@@ -237,6 +237,8 @@ def model_evaluation(spark: SparkSession, root: str) -> DataFrame:
 
 BOOTSTRAP_REPLICATES = 200
 BOOTSTRAP_SEED = 17
+# Interval end points need far less precision than the reported model.
+BOOTSTRAP_TOL = 1e-6
 # Cumulative Poisson(1) probabilities P(K <= k) for k = 0..7, for drawing replicate weights.
 POISSON1_CDF = [0.36787944117144233, 0.7357588823428847, 0.9196986029286058,
                 0.9810118431238462, 0.9963401531726562, 0.9994058151824183,
@@ -253,12 +255,18 @@ def poisson_weight(key, replicate, seed: int = BOOTSTRAP_SEED):
     return w.cast("double")
 
 
-def bootstrap_fits(train: DataFrame, design: LR.Design, replicates: int = BOOTSTRAP_REPLICATES) -> list:
-    """Coefficients of ``replicates`` Poisson-bootstrap refits, all fitted in the same passes."""
+def bootstrap_fits(train: DataFrame, design: LR.Design, beta: list[float],
+                   replicates: int = BOOTSTRAP_REPLICATES) -> list:
+    """Coefficients of ``replicates`` Poisson-bootstrap refits, all fitted in the same passes.
+
+    Every refit starts from the full-data coefficients ``beta``, which are
+    close to each replicate's optimum, so few Newton passes are needed.
+    """
     rep = train.select("*", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("_rep"))
     w = poisson_weight(F.concat_ws(":", "player_id", "match_id"), F.col("_rep"))
     rep = rep.withColumn("_w", w).where(F.col("_w") > 0)
-    betas = LR.fit_logistic(rep, design, LABEL, weight=F.col("_w"), group="_rep")
+    betas = LR.fit_logistic(rep, design, LABEL, weight=F.col("_w"), group="_rep",
+                            keys=list(range(1, replicates + 1)), init=beta, tol=BOOTSTRAP_TOL)
     return [[float(v) for v in betas[k]] for k in sorted(betas)]
 
 
@@ -266,7 +274,7 @@ def bootstrap_interval(spark: SparkSession, root: str) -> DataFrame:
     """2.5 and 97.5 percentiles of each hold-out score over the bootstrap refits."""
     train, hold, _ = holdout_split(gold.gold_training(spark, root))
     design, beta = fit_classifier(train)
-    reps = bootstrap_fits(train, design)
+    reps = bootstrap_fits(train, design, beta)
     scores = F.array_sort(F.array(*[LR.score_column(design, b) for b in reps]))
     n = len(reps)
 
@@ -274,8 +282,8 @@ def bootstrap_interval(spark: SparkSession, root: str) -> DataFrame:
         pos = q * (n - 1)
         lo = int(pos)
         frac = pos - lo
-        a = F.element_at(scores, lo + 1)
-        b = F.element_at(scores, min(lo + 2, n))
+        a = F.element_at(F.col("_s"), lo + 1)
+        b = F.element_at(F.col("_s"), min(lo + 2, n))
         return a + (b - a) * F.lit(frac)
 
     return hold.select(
