@@ -271,12 +271,30 @@ def bootstrap_fits(train: DataFrame, design: LR.Design, beta: list[float],
 
 
 def bootstrap_interval(spark: SparkSession, root: str) -> DataFrame:
-    """2.5 and 97.5 percentiles of each hold-out score over the bootstrap refits."""
+    """2.5 and 97.5 percentiles of each hold-out score over the bootstrap refits.
+
+    Each hold-out row is scored by every replicate through a join with the
+    coefficient table (one row per replicate), and its sorted scores give the
+    interpolated percentiles.
+    """
     train, hold, _ = holdout_split(gold.gold_training(spark, root))
     design, beta = fit_classifier(train)
     reps = bootstrap_fits(train, design, beta)
-    scores = F.array_sort(F.array(*[LR.score_column(design, b) for b in reps]))
     n = len(reps)
+    d = len(beta)
+    coefs = LR.coefficient_table(spark, dict(enumerate(reps, start=1)), "_rep", d)
+    keyed = hold.select("player_id", "match_id", "anchor_ts", *design.numeric,
+                        *([design.category] if design.category else []),
+                        LR.score_column(design, beta).alias("injury_risk_score"),
+                        F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(n).cast("bigint")))
+                        .alias("_rep"))
+    per_rep = keyed.join(F.broadcast(coefs), "_rep").select(
+        "player_id", "match_id", "anchor_ts", "injury_risk_score",
+        LR.linear_score(design, coefs, "_rep").alias("_score"),
+    )
+    grouped = per_rep.groupBy("player_id", "match_id", "anchor_ts", "injury_risk_score").agg(
+        F.array_sort(F.collect_list("_score")).alias("_s")
+    )
 
     def pct(q: float):
         pos = q * (n - 1)
@@ -286,11 +304,7 @@ def bootstrap_interval(spark: SparkSession, root: str) -> DataFrame:
         b = F.element_at(F.col("_s"), min(lo + 2, n))
         return a + (b - a) * F.lit(frac)
 
-    return hold.select(
-        "player_id", "match_id", "anchor_ts",
-        LR.score_column(design, beta).alias("injury_risk_score"),
-        scores.alias("_s"),
-    ).select(
+    return grouped.select(
         "player_id", "match_id", "anchor_ts", "injury_risk_score",
         pct(0.025).alias("ci_95_low"), pct(0.975).alias("ci_95_high"),
         F.lit(n).alias("replicates"),
