@@ -19,11 +19,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadline.context import workspace
+from loadline.context import checkpoint_dir, workspace
 from loadline.llm.batches import batch, small_batches
+from loadline.operators.joins import join_small
 
 #: Records in one archive; bounds the size of the files that readers take whole.
 RECORDS_PER_FILE = 1024
+#: Repeated payloads up to which their table is sent to every task instead of shuffling all pages.
+MOST_BROADCAST = 200_000
 END = b"\r\n\r\n"
 VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 START = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
@@ -78,6 +81,7 @@ def write_pages(
     repeated rows each get a record, the first kind if they share the smallest id.
     """
     small_batches(pages.sparkSession)
+    checkpoint_dir(pages.sparkSession)
     source = (
         pages.where("page_id IS NOT NULL")
         .select(F.col("page_id").cast("long").alias("page_id"), F.col("url"), F.coalesce("html", F.lit("")).alias("html"))
@@ -89,8 +93,9 @@ def write_pages(
         .agg(F.min("page_id").alias("first"), F.max("page_id").alias("last"))
         .where("first < last")
         .select("digest", "first")
+        .checkpoint()
     )
-    named = source.join(repeated, "digest", "left").select("page_id", "url", "html", "first")
+    named = join_small(source, repeated, "digest", max_rows=MOST_BROADCAST).select("page_id", "url", "html", "first")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("record", pa.binary())])
