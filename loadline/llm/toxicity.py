@@ -30,11 +30,15 @@ WORD = re.compile(r"[^\W_]+")
 END = "$"  # marks a whole word in the trie; word beginnings have no mark
 SHORTEST, LONGEST = 3, 24
 #: A term must stand in this share of the toxic documents, and in this many of them.
-TERM_SHARE, TERM_DOCUMENTS = 0.003, 3
+TERM_SHARE, TERM_DOCUMENTS = 0.02, 3
 TERM_WEIGHT = math.log(5)
+#: A longer term replaces its beginning if it has this share of its texts, and joins it if its weight is this much higher.
+SAME_TEXTS, MORE_TELLING = 0.95, math.log(2)
 #: Edits allowed by length of the term, and what a hit keeps per edit.
 EDITS = ((9, 2), (5, 1))
 PER_EDIT = 0.7
+#: Terms that a toxic text needs before no further one is looked for.
+COVERED = 3
 
 WINDOW = 8
 QUOTES = re.compile(r"[\"“”„«»‹›]")
@@ -90,16 +94,17 @@ class Lexicon:
         for length in range(len(term) - limit, len(term) + limit + 1):
             places = self._pieces.setdefault(length, {})
             for a, b in zip(cuts, cuts[1:]):
-                for shift in range(-limit, limit + 1):
-                    if a + shift >= 0:
-                        places.setdefault((a + shift, b + shift), set()).add(term[a:b])
+                # Edits stand only behind the first piece, only before the last, and on both sides of others.
+                shifts = (0,) if a == 0 else (length - len(term),) if b == len(term) else range(1 - limit, limit)
+                for shift in shifts:
+                    places.setdefault((a + shift, b + shift), set()).add(term[a:b])
 
     def fuzzy(self, word: str) -> float:
         """Weight of the closest term within the edits its length allows, lowered per edit; else 0."""
         places = self._pieces.get(len(word))
         if not places or word in self.ordinary or not any(word[a:b] in found for (a, b), found in places.items()):
             return 0.0
-        automaton = LevenshteinAutomaton(word, EDITS[0][1])
+        automaton = LevenshteinAutomaton(word, self._limit(len(word) + EDITS[0][1]))
         best, waiting = 0.0, [(self.trie, automaton.start, 0)]
         while waiting:
             node, state, depth = waiting.pop()
@@ -119,7 +124,7 @@ class Lexicon:
 
     def lookalikes(self, text: str) -> set[str]:
         """Words of a text that only fuzzy lookup finds."""
-        return {w for w in set(WORD.findall(text.lower())) if not self.exact(w) and self.fuzzy(w)}
+        return {w for w in set(WORD.findall(text.lower())) if self[w] and not self.exact(w)}
 
     def __getitem__(self, word: str) -> float:
         found = self._known.get(word)
@@ -186,12 +191,51 @@ def _document_counts(sample: DataFrame, terms_of) -> dict[str, int]:
     return {r.term: r.n for r in counted.where(F.col("n") >= TERM_DOCUMENTS).toLocalIterator()}
 
 
+def _telling(weights: dict[str, float], counts: dict[str, int]) -> dict[str, float]:
+    """The branching points of the trie that say more about toxicity than the beginnings above them.
+
+    Of a run of terms that stand in the same texts only the longest is kept.
+    """
+    below: dict[str, int] = {}
+    for term, n in counts.items():
+        below[term[:-1]] = max(n, below.get(term[:-1], 0))
+    kept: dict[str, float] = {}
+    for term in sorted(weights, key=len):
+        above = max((kept.get(term[:k], 0.0) for k in range(SHORTEST, len(term))), default=0.0)
+        if below.get(term, 0) < SAME_TEXTS * counts[term] and weights[term] >= max(TERM_WEIGHT, above + MORE_TELLING):
+            kept[term] = weights[term]
+    return kept
+
+
+def _cover(texts_terms: list[list[str]], weights: dict[str, float], least: float) -> dict[str, float]:
+    """The few terms that explain the toxic texts: each next one speaks for the most texts still in need.
+
+    A text needs ``COVERED`` terms. Words that only ride along in copies of a toxic text explain
+    nothing that the real terms leave open, and so stay out.
+    """
+    terms = sorted(weights)
+    number = {t: i for i, t in enumerate(terms)}
+    held = np.zeros((len(texts_terms), len(terms)), bool)
+    for row, found in enumerate(texts_terms):
+        held[row, [number[t] for t in found]] = True
+    value, need, chosen = np.array([weights[t] for t in terms]), np.full(len(held), COVERED), {}
+    while len(chosen) < len(terms):
+        count = held[need > 0].sum(0)
+        best = int(np.argmax(count * value))
+        if count[best] < least:
+            break
+        chosen[terms[best]] = weights[terms[best]]
+        need -= held[:, best]
+        held[:, best] = False
+    return chosen
+
+
 def _fit(features: np.ndarray, label: np.ndarray, ridge: float = 1.0) -> np.ndarray:
     """Logistic regression with a small ridge, by Newton steps to convergence."""
     x = np.column_stack([np.ones(len(features)), features])
     penalty = ridge * np.diag([1e-6, *np.ones(x.shape[1] - 1)])
     beta = np.zeros(x.shape[1])
-    while True:
+    while True:  # the ridge makes the loss strictly convex, and damped steps reach its only minimum
         p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
         step = np.linalg.solve((x.T * (p * (1 - p))) @ x + penalty, x.T @ (label - p) - penalty @ beta)
         beta += step * min(1.0, 2.0 / max(np.abs(step).max(), 1e-12))
@@ -243,7 +287,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_RO
     weights = {
         t: math.log((n + 0.5) / (toxic + 1)) - math.log((common.get(t, 0) + 0.5) / (clean + 1)) for t, n in seen.items()
     }
-    weights = {t: w for t, w in weights.items() if w >= TERM_WEIGHT}
+    weights = _telling(weights, seen)
+
+    def terms_held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([("terms", pa.list_(pa.string()))])
+        for b in batches:
+            yield batch(schema, [sorted(_terms(t) & weights.keys()) for t in texts(b.column(0))])
+
+    toxic_texts = sample.where("toxic AND NOT tuning").select("text").mapInArrow(terms_held, "terms array<string>")
+    weights = _cover([r.terms for r in toxic_texts.toLocalIterator()], weights, least)
     lexicon = Lexicon(weights)
     # Words of clean texts that merely look like a term are ordinary words.
     ordinary = _document_counts(sample.where("NOT toxic"), lexicon.lookalikes)
