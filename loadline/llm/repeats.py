@@ -121,7 +121,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     checkpoint_dir(spark)
     small_batches(spark)
     back = window - PREFIX_WORDS
-    source = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("version"), "text")
+    source = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", F.hash("text").cast("long").alias("version"), "text")
     suffix_schema = pa.schema([(n, pa.int64()) for n in ("prefix", "doc_id", "version", "place")])
 
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,7 +224,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     ``kept``), one per input row, repeated rows included: the rows of one id are no repeats of each other.
     ``kept`` joins the remaining words by one space. A null text has no words; a null id loses none.
     """
-    source = docs.select("doc_id", F.xxhash64("text").alias("version"), "text")
+    source = docs.select("doc_id", F.hash("text").cast("long").alias("version"), "text")
     marks = (
         repeated_windows(docs, window)
         .groupBy("doc_id", "version")
