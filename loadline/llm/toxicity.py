@@ -287,6 +287,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_RO
     weights = {
         t: math.log((n + 0.5) / (toxic + 1)) - math.log((common.get(t, 0) + 0.5) / (clean + 1)) for t, n in seen.items()
     }
+    # With so many terms to choose from, a few texts can agree on one by chance.
+    chance, odds = math.log(max(len(seen), 1)), (toxic + clean) / toxic
+    weights = {t: w for t, w in weights.items() if seen[t] * math.log(odds * seen[t] / (seen[t] + common.get(t, 0))) > chance}
     weights = _telling(weights, seen)
 
     def terms_held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
