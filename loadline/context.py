@@ -34,6 +34,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="loadline-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -48,7 +50,7 @@ def workspace(spark: SparkSession, root: str, *parts: str) -> str:
     base = spark.conf.get("spark.loadline.workspace", None)
     if not base:
         base = os.path.join(checkpoint_dir(spark), "tables")
-    key = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
+    key = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
     return "/".join([base.rstrip("/"), key, *parts])
 
 

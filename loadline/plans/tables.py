@@ -193,7 +193,8 @@ def enrich_player_match(spark: SparkSession, root: str) -> DataFrame:
     )
     return out.select(
         "player_id", "match_id", "match_date", "kickoff_ts", "minutes_played", "competition_tier",
-        "temperature_c", "days_since_last_match", "injuries_next_7d",
+        "temperature_c", "days_since_last_match",
+        F.coalesce("injuries_next_7d", F.lit(0)).alias("injuries_next_7d"),
     )
 
 

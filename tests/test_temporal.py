@@ -30,36 +30,29 @@ def features(spark, hist_rows, anchor_rows=None, event_rows=None, **kw):
     return {r["anchor_id"]: r.asDict() for r in out.collect()}
 
 
-BASE = [(1, days(-d), 90) for d in (1, 5, 8, 15, 22, 32, 45)]
+BASE = [(1, days(-d), m) for d, m in ((2, 70), (6, 30), (9, 55), (13, 20), (21, 80), (28, 15), (40, 99))]
 
 
-def test_workload_windows(spark):
+def test_sums_and_mean_gap_of_one_history(spark):
     r = features(spark, BASE)[1]
-    assert (r["workload_7d"], r["workload_14d"], r["workload_30d"]) == (180.0, 270.0, 450.0)
+    assert (r["workload_7d"], r["workload_14d"], r["workload_30d"]) == (100.0, 175.0, 270.0)
+    assert r["congestion_index"] == pytest.approx((7 + 8 + 4 + 3 + 4) / 5)
 
 
-def test_row_at_anchor_excluded(spark):
-    r = features(spark, BASE + [(1, T, 90)])[1]
-    assert r["workload_7d"] == 180.0
+def test_frame_holds_its_start_but_not_the_anchor(spark):
+    r = features(spark, [*BASE, (1, T, 33), (1, days(-14), 11)])[1]
+    assert (r["workload_7d"], r["workload_14d"]) == (100.0, 186.0)
 
 
-def test_no_history_gives_zero(spark):
-    r = features(spark, [(2, days(-1), 90)])[1]
-    assert r["workload_7d"] == 0.0 and r["congestion_index"] is None
+def test_other_players_history_does_not_count(spark):
+    r = features(spark, [(8, days(-3), 64)])[1]
+    assert r["workload_30d"] == 0.0 and r["congestion_index"] is None
 
 
-def test_window_start_inclusive(spark):
-    r = features(spark, BASE + [(1, days(-7), 45)])[1]
-    assert r["workload_7d"] == 225.0
-
-
-def test_congestion_cases(spark):
-    assert features(spark, BASE, congestion_days=3)[1]["congestion_index"] is None
-    assert features(spark, [(1, days(-10), 90), (1, days(-6), 90)])[1]["congestion_index"] == 4.0
-    r = features(spark, [(1, days(-d), 90) for d in (2, 4, 6, 8, 10)])[1]
-    assert r["congestion_index"] == 2.0
-    r = features(spark, [(1, days(-5), 90), (1, days(-10), 90), (1, days(3), 90)])[1]
-    assert r["congestion_index"] == 5.0
+def test_mean_gap_needs_two_matches_before_the_anchor(spark):
+    assert features(spark, BASE, congestion_days=5)[1]["congestion_index"] is None
+    rows = [(1, days(-d), 25) for d in (17, 11, 4, -2)]
+    assert features(spark, rows)[1]["congestion_index"] == 6.5
 
 
 def test_congestion_floors_each_gap_and_ignores_gap_across_window_start(spark):
@@ -81,20 +74,19 @@ def test_null_minutes_skipped(spark):
     assert r["workload_7d"] == 60.0 and r["congestion_index"] == 1.0
 
 
-def test_label_horizon(spark):
-    assert features(spark, BASE, event_rows=[(1, days(3))])[1]["injured_next_7d"] == 1
-    assert features(spark, BASE, event_rows=[(1, days(3))], horizon_days=2)[1]["injured_next_7d"] == 0
-    assert features(spark, BASE, event_rows=[(1, days(7))])[1]["injured_next_7d"] == 1
-    assert features(spark, BASE, event_rows=[(1, days(-3))])[1]["injured_next_7d"] == 0
-    assert features(spark, BASE, event_rows=[(2, days(3))])[1]["injured_next_7d"] == 0
-    assert features(spark, BASE, event_rows=[(1, T)])[1]["injured_next_7d"] == 0
-    assert features(spark, BASE, event_rows=[])[1]["injured_next_7d"] == 0
+@pytest.mark.parametrize(
+    ("player", "after", "horizon", "label"),
+    [(1, 5, 7, 1), (1, 5, 4, 0), (1, 10, 10, 1), (1, 11, 10, 0), (1, -1, 10, 0), (1, 0, 10, 0), (6, 5, 7, 0)],
+)
+def test_label_looks_ahead_within_its_horizon(spark, player, after, horizon, label):
+    found = features(spark, BASE, event_rows=[(player, days(after))], horizon_days=horizon)[1]
+    assert found["injured_next_7d"] == label
 
 
 def test_null_anchor_gets_null_features(spark):
     out = features(spark, BASE, anchor_rows=[(1, 1, T), (2, None, T), (3, 1, None)])
     assert out[2]["workload_7d"] is None and out[3]["workload_7d"] is None
-    assert out[1]["workload_7d"] == 180.0
+    assert out[1]["workload_7d"] == 100.0
 
 
 @pytest.mark.parametrize("bucket_days", [1, 30, 120, 10000])
@@ -108,7 +100,7 @@ def test_bucketing_does_not_change_results(spark, bucket_days):
 
 
 def test_tier_boundaries(spark):
-    vals = [None, 2.0, 3.0, 3.5, 4.0, 5.0, 6.0, 7.0, 10.0]
+    vals = [None, 0.5, 2.9, 3.2, 3.9, 5.1, 5.5, 8.0, 30.0]
     df = spark.createDataFrame([(v,) for v in vals], "x double")
     got = [r[0] for r in df.select(congestion_tier("x")).collect()]
     assert got == [1, 4, 4, 3, 3, 2, 2, 1, 1]
