@@ -1,14 +1,13 @@
 """Point-in-time operators over entity event histories.
 
 Trailing features look strictly before an anchor and labels strictly after
-it. Both are range frames over one ordering of a union of history, anchor and
-event rows, so one shuffle and one sort serve every feature and the label.
+it. Both are running totals over one ordering of a union of history, anchor and
+event rows, so one shuffle serves every feature and the label.
 
 Skew: a single entity may hold a large share of all rows (a pool player who
 appears in every team). Windows are therefore never partitioned by the entity
-alone. Bounded look-back and look-ahead frames partition by (entity, time
-bucket) and copy into each bucket the few rows of its neighbours that its
-frames can reach. Unbounded "previous / next row" questions are answered by a
+alone. Bounded look-back and look-ahead partition by (entity, time bucket) and
+copy into each bucket the few rows of its neighbours that they can reach. Unbounded "previous / next row" questions are answered by a
 two-level running count (within a bucket, plus the totals of earlier buckets)
 followed by an equi-join on (entity, position), which has no hot keys.
 """
@@ -69,155 +68,134 @@ def trailing_features(
       ``label``        1 if an event lies in (t, t + H days], else 0; with
                       ``label_kind='count'`` the number of such events
     Rows tied with the anchor instant are never part of its features.
+
+    The cost is linear in the rows. A history row is added to a running total at its
+    time and taken off again when it leaves each window, so the total at an anchor is
+    the sum over that anchor's window and no frame is ever summed afresh. Whole-number
+    values are totalled exactly; fractional ones to the precision of doubles.
     """
     anchor_time = anchor_time or time
     event_time = event_time or time
-    reach_back = max(
-        [0, *workload_days, *(count_days or ()), congestion_days or 0]
-    )
-    reach_ahead = horizon_days or 0
+    windows = sorted({*workload_days, *(count_days or ()), *([congestion_days] if congestion_days else [])})
+    reach_back = max([0, *windows])
+    with_label = events is not None and bool(horizon_days)
+    reach_ahead = horizon_days if with_label else 0
     bw = _bucket_width(bucket_days, reach_back, reach_ahead)
 
     hist = history.where(F.col(entity).isNotNull() & F.col(time).isNotNull())
-    val = F.col(value).cast("double") if value else F.lit(None).cast("double")
-
-    anchor_cols: list[str]
-    if anchors is None:
-        anchor_cols = history.columns
-        row_type = hist.select(F.struct(*anchor_cols).alias("r")).schema["r"].dataType
-        own = hist.select(
-            F.col(entity).alias("_e"),
-            micros(time).alias("_t"),
-            F.lit(True).alias("_h"),
-            F.lit(True).alias("_a"),
-            F.lit(False).alias("_ev"),
-            val.alias("_v"),
-            F.struct(*anchor_cols).alias("_row"),
+    whole = value is None or isinstance(history.schema[value].dataType, T.IntegralType)
+    number = "bigint" if whole else "double"
+    val = F.col(value).cast(number) if value else F.lit(None).cast(number)
+
+    source = history if anchors is None else anchors
+    anchor_cols = source.columns
+    row_type = source.select(F.struct(*anchor_cols).alias("r")).schema["r"].dataType
+
+    def kind(df: DataFrame, key: str, at: str, *, is_history: bool, is_anchor: bool, is_event: bool) -> DataFrame:
+        return df.select(
+            F.col(key).alias("_e"),
+            micros(at).alias("_t"),
+            F.lit(is_history).alias("_h"),
+            F.lit(is_anchor).alias("_a"),
+            F.lit(is_event).alias("_ev"),
+            (val if is_history else F.lit(None).cast(number)).alias("_v"),
+            (F.struct(*anchor_cols) if is_anchor else _null_of(row_type)).alias("_row"),
         )
-        parts = [own]
-        loose = None
-    else:
-        anchor_cols = anchors.columns
+
+    loose = None
+    rows = kind(hist, entity, time, is_history=True, is_anchor=anchors is None, is_event=False)
+    if anchors is not None:
         valid = F.col(entity).isNotNull() & F.col(anchor_time).isNotNull()
-        row_type = anchors.select(F.struct(*anchor_cols).alias("r")).schema["r"].dataType
-        own_h = hist.select(
-            F.col(entity).alias("_e"),
-            micros(time).alias("_t"),
-            F.lit(True).alias("_h"),
-            F.lit(False).alias("_a"),
-            F.lit(False).alias("_ev"),
-            val.alias("_v"),
-            _null_of(row_type).alias("_row"),
+        rows = rows.unionByName(
+            kind(anchors.where(valid), entity, anchor_time, is_history=False, is_anchor=True, is_event=False)
         )
-        own_a = anchors.where(valid).select(
-            F.col(entity).alias("_e"),
-            micros(anchor_time).alias("_t"),
-            F.lit(False).alias("_h"),
-            F.lit(True).alias("_a"),
-            F.lit(False).alias("_ev"),
-            F.lit(None).cast("double").alias("_v"),
-            F.struct(*anchor_cols).alias("_row"),
+        loose = anchors.where(~valid)
+    if with_label:
+        known = events.where(F.col(entity).isNotNull() & F.col(event_time).isNotNull())
+        rows = rows.unionByName(
+            kind(known, entity, event_time, is_history=False, is_anchor=False, is_event=True)
         )
-        parts = [own_h, own_a]
-        loose = anchors.where(~valid | F.col(entity).isNull() | F.col(anchor_time).isNull())
 
-    if events is not None and horizon_days:
-        ev = events.where(F.col(entity).isNotNull() & F.col(event_time).isNotNull()).select(
-            F.col(entity).alias("_e"),
-            micros(event_time).alias("_t"),
-            F.lit(False).alias("_h"),
-            F.lit(False).alias("_a"),
-            F.lit(True).alias("_ev"),
-            F.lit(None).cast("double").alias("_v"),
-            _null_of(row_type).alias("_row"),
-        )
-        parts.append(ev)
-
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    rows = rows.withColumn("_b", F.floor(F.col("_t") / F.lit(bw)))
-
-    # Copies of history rows into the next bucket, for anchors early in that bucket.
-    copies = []
-    if reach_back:
-        copies.append(
-            rows.where(
-                F.col("_h") & (F.col("_t") >= (F.col("_b") + 1) * F.lit(bw) - F.lit(reach_back * DAY_US))
-            ).select(
-                "_e", "_t", "_h", F.lit(False).alias("_a"), "_ev", "_v",
-                _null_of(row_type).alias("_row"), (F.col("_b") + 1).alias("_b"),
-            )
-        )
-    # Copies of event rows into the previous bucket, for anchors late in that bucket.
-    if reach_ahead and events is not None:
-        copies.append(
-            rows.where(
-                F.col("_ev") & (F.col("_t") < F.col("_b") * F.lit(bw) + F.lit(reach_ahead * DAY_US))
-            ).select(
-                "_e", "_t", "_h", "_a", "_ev", "_v", "_row", (F.col("_b") - 1).alias("_b"),
-            )
+    # History near the end of a bucket also enters the next one, for the anchors early in
+    # it; events near the start of a bucket also enter the one before.
+    home = F.floor(F.col("_t") / F.lit(bw))
+    into_next = F.col("_h") & (F.col("_t") >= (home + 1) * F.lit(bw) - F.lit(reach_back * DAY_US))
+    into_last = F.col("_ev") & (F.col("_t") < home * F.lit(bw) + F.lit(reach_ahead * DAY_US))
+    shift = F.explode(
+        F.when(into_next, F.array(F.lit(0), F.lit(1)))
+        .when(into_last, F.array(F.lit(0), F.lit(-1)))
+        .otherwise(F.array(F.lit(0)))
+    )
+    rows = rows.select("*", shift.alias("_shift")).select(
+        "_e", (home + F.col("_shift")).alias("_b"), "_t", "_h", "_ev", "_v",
+        (F.col("_a") & (F.col("_shift") == 0)).alias("_a"),
+        F.when(F.col("_shift") == 0, F.col("_row")).alias("_row"),
+    )
+
+    # The gap from the previous history row, where one window can hold both.
+    gap_leaves = F.lit(None).cast("bigint")
+    if congestion_days:
+        before = F.last(F.when(F.col("_h"), F.col("_t")), ignorenulls=True).over(
+            Window.partitionBy("_e", "_b").orderBy("_t").rowsBetween(Window.unboundedPreceding, -1)
         )
-    for cp in copies:
-        rows = rows.unionByName(cp)
+        rows = rows.withColumn("_before", before)
+        gap_leaves = F.when(F.col("_h"), F.col("_before") + F.lit(congestion_days * DAY_US))
+        gap_leaves = F.when(gap_leaves >= F.col("_t"), gap_leaves)
+        rows = rows.withColumn("_gap", F.when(
+            gap_leaves.isNotNull(), F.floor((F.col("_t") - F.col("_before")) / F.lit(DAY_US))
+        ))
+
+    # Every change of a running total: 0 is the row itself, N the end of its stay in the
+    # N-day window, GAP the end of its gap's stay, EVENT the first instant that sees an event.
+    GAP, EVENT = -1, -2
+    stays = [F.lit(0), *[F.lit(n) for n in windows]]
+    changes = F.when(F.col("_ev"), F.array(F.lit(0), F.lit(EVENT))).when(~F.col("_h"), F.array(F.lit(0)))
+    if congestion_days:
+        changes = changes.when(F.col("_gap").isNotNull(), F.array(*stays, F.lit(GAP)))
+    rows = rows.select("*", F.explode(changes.otherwise(F.array(*stays))).alias("_k"))
+    k = F.col("_k")
+    rows = rows.withColumn(
+        "_at",
+        F.when(k == GAP, gap_leaves)
+        .when(k == EVENT, F.col("_t") - F.lit(reach_ahead * DAY_US))
+        .otherwise(F.col("_t") + k * F.lit(DAY_US)),
+    )
 
-    w = Window.partitionBy("_e", "_b").orderBy("_t")
-    feats: list[Column] = []
-    names: list[str] = []
+    by_time = Window.partitionBy("_e", "_b").orderBy("_at")
+    earlier = by_time.rangeBetween(Window.unboundedPreceding, -1)
+    so_far = by_time.rangeBetween(Window.unboundedPreceding, Window.currentRow)
 
-    def back(days: int) -> Window:
-        return w.rangeBetween(-days * DAY_US, -1)
+    def held(amount: Column, leaves: int) -> Column:
+        """Total of ``amount`` over the history that has come and not yet left."""
+        change = F.when(k == 0, amount).when(k == leaves, -amount)
+        return F.coalesce(F.sum(F.when(F.col("_h"), change)).over(earlier), F.lit(0))
 
-    hist_v = F.when(F.col("_h"), F.col("_v"))
+    feats: dict[str, Column] = {}
     for n in workload_days:
-        feats.append(F.coalesce(F.sum(hist_v).over(back(n)), F.lit(0.0)))
-        names.append(f"workload_{n}d")
+        feats[f"workload_{n}d"] = held(F.col("_v"), n).cast("double")
     if congestion_days:
-        prev_t = F.last(F.when(F.col("_h"), F.col("_t")), ignorenulls=True).over(
-            w.rowsBetween(Window.unboundedPreceding, -1)
-        )
-        rows = rows.withColumn(
-            "_gap", F.when(F.col("_h"), F.floor((F.col("_t") - prev_t) / F.lit(DAY_US)))
-        )
-        rows = rows.withColumn(
-            "_c",
-            F.when(
-                F.col("_h"),
-                F.sum(F.coalesce(F.col("_gap"), F.lit(0))).over(
-                    w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-                ),
-            ),
+        matches = held(F.lit(1), congestion_days)
+        feats["congestion_index"] = F.when(
+            matches >= 2, held(F.col("_gap"), GAP).cast("double") / (matches - 1).cast("double")
         )
-        frame = back(congestion_days)
-        n_hist = F.count(F.when(F.col("_h"), F.lit(1))).over(frame)
-        span = F.max("_c").over(frame) - F.min("_c").over(frame)
-        feats.append(
-            F.when(n_hist >= 2, span.cast("double") / (n_hist - 1).cast("double"))
-        )
-        names.append("congestion_index")
     for n in count_days or ():
-        feats.append(F.count(F.when(F.col("_h"), F.lit(1))).over(back(n)).cast("int"))
-        names.append(f"match_count_{n}d")
-    if events is not None and horizon_days:
-        ahead = w.rangeBetween(1, horizon_days * DAY_US)
-        if label_kind == "count":
-            feats.append(F.count(F.when(F.col("_ev"), F.lit(1))).over(ahead).cast("bigint"))
-        else:
-            feats.append(
-                F.coalesce(F.max(F.when(F.col("_ev"), F.lit(1))).over(ahead), F.lit(0)).cast("int")
-            )
-        names.append(label)
+        feats[f"match_count_{n}d"] = held(F.lit(1), n).cast("int")
+    if with_label:
+        ahead = F.coalesce(
+            F.sum(F.when(F.col("_ev"), F.when(k == EVENT, 1).otherwise(-1))).over(so_far), F.lit(0)
+        )
+        feats[label] = ahead.cast("bigint") if label_kind == "count" else (ahead > 0).cast("int")
 
+    names = list(feats)
     out = rows.select(
-        "_a", "_row", *[f.alias(nm) for f, nm in zip(feats, names)]
+        (F.col("_a") & (k == 0)).alias("_a"),
+        F.when(k == 0, F.col("_row")).alias("_row"),
+        *[f.alias(nm) for nm, f in feats.items()],
     ).where(F.col("_a"))
     out = out.select(*[F.col("_row")[cname].alias(cname) for cname in anchor_cols], *names)
     if loose is not None:
-        null_feats = []
-        for nm in names:
-            dtype = out.schema[nm].dataType
-            null_feats.append(F.lit(None).cast(dtype).alias(nm))
-        out = out.unionByName(loose.select(*anchor_cols, *null_feats))
+        nulls = [F.lit(None).cast(out.schema[nm].dataType).alias(nm) for nm in names]
+        out = out.unionByName(loose.select(*anchor_cols, *nulls))
     return out
 
 

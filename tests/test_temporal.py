@@ -2,6 +2,7 @@
 gaps crossing the window start and rows at or after the anchor."""
 
 import datetime as dt
+import random
 
 import pytest
 
@@ -140,3 +141,25 @@ def test_previous_row(spark):
                        cols=["match_id"], bucket_days=7)
     got = {r["match_id"]: r["prev_match_id"] for r in out.collect()}
     assert got == {10: None, 11: 10, 12: 11, 13: None, 20: None}
+
+
+def test_features_equal_a_scan_of_the_whole_history(spark):
+    """Times of day with many ties, for a busy player and a quiet one."""
+    rng = random.Random(5)
+    rows = [(p, days(0, rng.randrange(0, 24 * 90, 6)), rng.choice([None, 0, 45, 90]))
+            for p, n in ((1, 300), (2, 12)) for _ in range(n)]
+    anchors = [(i, rng.choice([1, 2]), days(0, rng.randrange(0, 24 * 95, 6))) for i in range(120)]
+    events = [(rng.choice([1, 2]), days(0, rng.randrange(0, 24 * 100, 6))) for _ in range(15)]
+    got = features(spark, rows, anchors, events, count_days=(14,), label_kind="count", bucket_days=31)
+    for key, player, at in anchors:
+        def window(n):
+            return [(t, m) for p, t, m in rows if p == player and at - dt.timedelta(days=n) <= t < at]
+
+        month = sorted(t for t, _ in window(30))
+        gaps = [(b - a).days for a, b in zip(month, month[1:])]
+        assert [got[key][f"workload_{n}d"] for n in (7, 14, 30)] == [
+            float(sum(m or 0 for _, m in window(n))) for n in (7, 14, 30)]
+        assert got[key]["congestion_index"] == (pytest.approx(sum(gaps) / len(gaps)) if gaps else None)
+        assert got[key]["match_count_14d"] == len(window(14))
+        assert got[key]["injured_next_7d"] == sum(
+            p == player and at < t <= at + dt.timedelta(days=7) for p, t in events)
