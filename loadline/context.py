@@ -68,13 +68,3 @@ def write_table(
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
     return df.sparkSession.read.format(fmt).load(path)
-
-
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions present in ``df``; others stay untouched."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )

@@ -110,14 +110,6 @@ def raise_if_any(violations: DataFrame, table: str) -> None:
         )
 
 
-def validate_appearances(appearances: DataFrame) -> None:
-    raise_if_any(appearance_violations(appearances), "appearances")
-
-
-def validate_injuries(injuries: DataFrame) -> None:
-    raise_if_any(injury_violations(injuries), "injuries")
-
-
 # ---------------------------------------------------------------- checks
 
 

@@ -12,7 +12,7 @@ from loadline.context import DAY_US, workspace, write_table
 from loadline.functions.columns import congestion_tier, micros, utc_date
 from loadline.operators.dedupe import latest_per_key
 from loadline.operators.silver import silver_injuries as _silver_injuries
-from loadline.operators.silver import split_appearances
+from loadline.operators.silver import MINUTES_MAX, MINUTES_MIN, split_appearances
 from loadline.operators.stats import exact_quantile
 from loadline.operators.temporal import asof_match, trailing_features
 from loadline.plans import gold
@@ -239,32 +239,30 @@ def incremental_partition(
     )
 
 
-def write_partition(rows: DataFrame, path: str) -> None:
-    """Replace exactly the partitions present in ``rows`` (dynamic overwrite)."""
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("partition_date")
-        .parquet(path)
-    )
-
-
-def default_partition_date(silver: DataFrame) -> dt.date:
-    """The latest match date of the data, used when no date is given."""
-    return silver.agg(F.max(utc_date("match_date"))).first()[0]
+def default_partition_date(appearances: DataFrame) -> dt.date:
+    """The latest match date with a valid appearance, used when no date is given."""
+    minutes = F.col("minutes_played")
+    valid = F.col("player_id").isNotNull() & (minutes.isNull() | minutes.between(MINUTES_MIN, MINUTES_MAX))
+    return appearances.where(valid).agg(F.max(utc_date("match_date"))).first()[0]
 
 
 def gold_incremental(spark: SparkSession, root: str, partition_date: dt.date | None = None) -> DataFrame:
-    """Build one match-date partition of the gold table and return its rows."""
-    silver = _silver(spark, root)
-    inj = read_table(spark, root, "injuries")
-    day = partition_date or default_partition_date(silver)
-    path = workspace(spark, root, "gold", "incremental")
-    write_partition(incremental_partition(silver, inj, day), path)
-    return spark.read.parquet(path).where(F.col("partition_date") == F.lit(day)).select(
-        "partition_date", "player_id", "anchor_ts", "match_id", "minutes_played", "workload_7d",
-        "workload_14d", "workload_30d", "congestion_index", "congestion_tier", gold.LABEL,
-    )
+    """Build one match-date partition of the gold table and return its rows.
+
+    Only appearances from the look-back before the day are read and de-duplicated: all
+    versions of an appearance must carry the same match date. A day left without rows
+    replaces its partition by an empty one.
+    """
+    raw = read_table(spark, root, "appearances")
+    day = partition_date or default_partition_date(raw)
+    start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+    back = start - dt.timedelta(days=max(*gold.WORKLOAD_DAYS, gold.CONGESTION_DAYS))
+    needed = (F.col("match_date") >= F.lit(back)) & (F.col("match_date") < F.lit(start + dt.timedelta(days=1)))
+    silver, _ = split_appearances(raw.where(needed))
+    rows = incremental_partition(silver, read_table(spark, root, "injuries"), day)
+    folder = workspace(spark, root, "gold", "incremental", f"partition_date={day}")
+    stored = write_table(rows.drop("partition_date"), folder)
+    return stored.select(F.lit(day).alias("partition_date"), *stored.columns)
 
 
 # -------------------------------------------------------------- feature view

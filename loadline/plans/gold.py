@@ -8,6 +8,7 @@ written when the gate blocks.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,42 +95,34 @@ def leakage_violations(anchors: DataFrame, injuries: DataFrame) -> DataFrame:
     )
 
 
-def feature_error_rows(features: DataFrame) -> DataFrame:
-    """Rows whose computed features are not usable numbers.
+def screen_features(features: DataFrame) -> DataFrame:
+    """Set feature values that are not usable numbers to NULL and list them in ``failures``.
 
-    Workloads must be finite and non-negative; the congestion index must be
-    finite and non-negative when present. Such a value is an error: the
-    feature becomes NULL in the output and one error row records it.
+    Workloads and the congestion index must be finite and not negative; the tier of a
+    failed index becomes 1.
     """
-    checks = {
-        "workload_7d": F.col("workload_7d"),
-        "workload_14d": F.col("workload_14d"),
-        "workload_30d": F.col("workload_30d"),
-        "congestion_index": F.col("congestion_index"),
+    bad = {
+        name: F.col(name).isNotNull()
+        & (F.isnan(name) | (F.abs(F.col(name)) == float("inf")) | (F.col(name) < 0))
+        for name in ("workload_7d", "workload_14d", "workload_30d", "congestion_index")
     }
-    parts = []
-    for name, col in checks.items():
-        bad = col.isNotNull() & (F.isnan(col) | (F.abs(col) == float("inf")) | (col < 0))
-        parts.append(
-            F.when(bad, F.struct(F.lit(name).alias("feature"),
-                                 F.format_string("invalid value %s", col.cast("string")).alias("reason")))
-        )
-    return features.select(
-        "player_id", "anchor_ts", "match_id", F.explode(F.array_compact(F.array(*parts))).alias("e")
-    ).select(
-        F.col("e.feature").alias("feature"), "player_id", "anchor_ts", "match_id",
-        F.col("e.reason").alias("reason"),
+    failures = [
+        F.when(failed, F.struct(F.lit(name).alias("feature"),
+                                F.format_string("invalid value %s", F.col(name).cast("string")).alias("reason")))
+        for name, failed in bad.items()
+    ]
+    screened = features.withColumns(
+        {"failures": F.array_compact(F.array(*failures))}
+        | {name: F.when(~failed, F.col(name)) for name, failed in bad.items()}
     )
+    return screened.withColumn("congestion_tier", congestion_tier("congestion_index"))
 
 
-def null_failed_features(features: DataFrame) -> DataFrame:
-    """Set failed feature values to NULL; the tier of a failed index becomes 1."""
-    out = features
-    for name in ("workload_7d", "workload_14d", "workload_30d", "congestion_index"):
-        col = F.col(name)
-        bad = col.isNotNull() & (F.isnan(col) | (F.abs(col) == float("inf")) | (col < 0))
-        out = out.withColumn(name, F.when(~bad, col))
-    return out.withColumn("congestion_tier", congestion_tier("congestion_index"))
+def feature_error_rows(screened: DataFrame) -> DataFrame:
+    """One row per failed feature of a row, from :func:`screen_features`."""
+    return screened.select("player_id", "anchor_ts", "match_id", F.explode("failures").alias("e")).select(
+        "e.feature", "player_id", "anchor_ts", "match_id", "e.reason"
+    )
 
 
 @dataclass
@@ -155,9 +148,13 @@ def run_gold(
     injuries: DataFrame | None = None,
     use_injuries: bool = True,
     out_dir: str | None = None,
+    audit_dir: str | None = None,
 ) -> GoldRun:
     """Run the gated feature job over the dataset at ``root`` and write its tables.
 
+    Each run writes to a folder of its own unless ``out_dir`` names one, so earlier
+    results stay readable. A training run appends its audit row to ``audit_dir``.
+
     leakage_mode: 'raise' aborts a training run on any same-instant injury;
     'report' writes the violations table and carries on.
     """
@@ -168,7 +165,7 @@ def run_gold(
     if inj is None and use_injuries:
         inj = read_table(spark, root, "injuries")
     kind = "training" if for_training else "inference"
-    base = out_dir or workspace(spark, root, "gold", kind)
+    base = out_dir or workspace(spark, root, "gold", kind, uuid.uuid4().hex)
 
     Q.require_columns(apps, Q.APPEARANCE_REQUIRED, "appearances")
     if inj is not None:
@@ -192,11 +189,13 @@ def run_gold(
         leakage = write_table(leakage, f"{base}/leakage_violations")
 
     feats = gold_features(silver, inj, for_training=for_training, horizon_days=horizon_days)
-    feats = write_table(feats, f"{base}/features_raw")
-    errors = write_table(feature_error_rows(feats), f"{base}/feature_errors")
-    clean = write_table(null_failed_features(feats), f"{base}/features")
-    return GoldRun(clean, dq, gate_rows, quarantine, leakage, errors,
-                   paths={"base": base})
+    screened = write_table(screen_features(feats), f"{base}/features")
+    errors = write_table(feature_error_rows(screened), f"{base}/feature_errors")
+    run = GoldRun(screened.drop("failures"), dq, gate_rows, quarantine, leakage, errors, paths={"base": base})
+    if for_training:
+        run.summary = run_summary_row(run, apps, inj)
+        run.summary.write.mode("append").parquet(audit_dir or workspace(spark, root, "audit", "run_summary"))
+    return run
 
 
 def gold_dq_results_cached(apps: DataFrame, inj: DataFrame | None) -> DataFrame:
@@ -206,9 +205,8 @@ def gold_dq_results_cached(apps: DataFrame, inj: DataFrame | None) -> DataFrame:
     return apps.sparkSession.createDataFrame(rows, res.schema)
 
 
-def run_summary_row(spark: SparkSession, root: str, run: GoldRun, apps: DataFrame,
-                    inj: DataFrame | None) -> DataFrame:
-    """The audit row of a gold run, appended to the audit table."""
+def run_summary_row(run: GoldRun, apps: DataFrame, inj: DataFrame | None) -> DataFrame:
+    """The audit row of a gold run."""
     appearances_in = apps.count()
     injuries_in = inj.count() if inj is not None else 0
     rows_out = run.features.count()
@@ -217,13 +215,11 @@ def run_summary_row(spark: SparkSession, root: str, run: GoldRun, apps: DataFram
     failed = len(dq) - passed
     errors = run.errors.count()
     rate = round(errors / max(rows_out, 1), 4)
-    row = spark.createDataFrame(
+    return apps.sparkSession.createDataFrame(
         [(appearances_in, injuries_in, rows_out, passed, failed, errors, float(rate))],
         "appearances_in bigint, injuries_in bigint, rows_out bigint, checks_passed int, "
         "checks_failed int, errors bigint, error_rate double",
     )
-    row.write.mode("append").parquet(workspace(spark, root, "audit", "run_summary"))
-    return row
 
 
 # ------------------------------------------------------------------ queries
@@ -259,13 +255,23 @@ def dq_gate(spark: SparkSession, root: str) -> DataFrame:
     return Q.gate(Q.gold_dq_results(apps, inj)).drop("_ord")
 
 
-def validate_appearances(spark: SparkSession, root: str) -> DataFrame:
-    """Contract violations of raw appearances (empty when the contract holds)."""
-    return Q.appearance_violations(read_table(spark, root, "appearances"))
+def validate_appearances(spark: SparkSession, root: str, *, fail: bool = False) -> DataFrame:
+    """Contract violations of raw appearances (empty when the contract holds).
 
+    A missing column always raises a schema error; with ``fail`` any violation does.
+    """
+    found = Q.appearance_violations(read_table(spark, root, "appearances"))
+    if fail:
+        Q.raise_if_any(found, "appearances")
+    return found
 
-def validate_injuries(spark: SparkSession, root: str) -> DataFrame:
-    return Q.injury_violations(read_table(spark, root, "injuries"))
+
+def validate_injuries(spark: SparkSession, root: str, *, fail: bool = False) -> DataFrame:
+    """Contract violations of raw injury reports; errors as in :func:`validate_appearances`."""
+    found = Q.injury_violations(read_table(spark, root, "injuries"))
+    if fail:
+        Q.raise_if_any(found, "injuries")
+    return found
 
 
 def feature_errors(spark: SparkSession, root: str) -> DataFrame:
@@ -273,10 +279,8 @@ def feature_errors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
-    apps = read_table(spark, root, "appearances")
-    inj = read_table(spark, root, "injuries")
-    run = run_gold(spark, root, for_training=True, appearances=apps, injuries=inj)
-    return run_summary_row(spark, root, run, apps, inj)
+    """The audit row of one training run."""
+    return run_gold(spark, root, for_training=True).summary
 
 
 def feature_preview(spark: SparkSession, root: str, n: int = 10) -> DataFrame:

@@ -84,14 +84,16 @@ def nan_to_null(df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one raw table of the dataset folder ``root`` with its declared schema."""
-    ensure_utc(spark)
-    schema = SCHEMAS.get(name)
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return nan_to_null(reader.parquet(table_path(root, name)))
-
+    """Scan one raw table of the dataset folder ``root`` with its declared schema.
 
-def load_tables(spark: SparkSession, root: str, *names: str) -> tuple[DataFrame, ...]:
-    return tuple(read_table(spark, root, n) for n in names)
+    A declared column that the stored table lacks is absent from the result, so that
+    contract checks can name it; columns beyond the declared ones are left out.
+    """
+    ensure_utc(spark)
+    path = table_path(root, name)
+    if name not in SCHEMAS:
+        return nan_to_null(spark.read.parquet(path))
+    stored = {c.lower() for c in spark.read.parquet(path).columns}
+    declared = T.StructType.fromDDL(SCHEMAS[name])
+    present = T.StructType([f for f in declared.fields if f.name in stored])
+    return nan_to_null(spark.read.schema(present).parquet(path))
