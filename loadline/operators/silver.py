@@ -60,12 +60,15 @@ SEVERITY_BY_DAYS = [("Minor", 1, 7), ("Moderate", 8, 21), ("Significant", 22, 60
 
 
 def silver_injuries(injuries: DataFrame) -> DataFrame:
-    """One standardised report per (player, report date), newest report winning."""
+    """One standardised report per (player, report date), newest report winning.
+
+    ``days_out`` is NULL if the injury ends before it starts, also within one day.
+    """
     keyed = injuries.where(F.col("player_id").isNotNull() & F.col("date_start").isNotNull())
     keyed = keyed.withColumn("report_date", utc_date("date_start"))
     best = latest_per_key(keyed, ["player_id", "report_date"], ["reported_ts", "injury_id"])
     days_out = F.datediff(utc_date("date_end"), utc_date("date_start"))
-    days_out = F.when(F.col("date_end").isNotNull() & (days_out >= 0), days_out)
+    days_out = F.when(F.col("date_end") >= F.col("date_start"), days_out)
     sev = None
     for name, lo, hi in SEVERITY_BY_DAYS:
         cond = F.col("days_out").between(lo, hi)

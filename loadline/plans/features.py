@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from loadline.context import DAY_US, workspace, write_table
 from loadline.functions.columns import congestion_tier, micros, utc_date
 from loadline.operators.dedupe import latest_per_key
+from loadline.operators.joins import join_small
 from loadline.operators.silver import silver_injuries as _silver_injuries
 from loadline.operators.silver import MINUTES_MAX, MINUTES_MIN, split_appearances
 from loadline.operators.stats import exact_quantile
@@ -93,19 +94,18 @@ def _positions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def with_position(df: DataFrame, players: DataFrame) -> DataFrame:
-    j = df.join(players, df["player_id"] == players["_pid"], "left")
+    j = join_small(df, players, df["player_id"] == players["_pid"])
     return j.withColumn("position", F.coalesce("_pos", F.lit(UNKNOWN_POSITION))).drop("_pid", "_pos")
 
 
 def exposure_rates(spark: SparkSession, root: str) -> DataFrame:
     """Exposure minutes and injuries per 1,000 hours played, by position."""
     pos = _positions(spark, root)
-    exp = with_position(_silver(spark, root), pos).groupBy("position").agg(
-        F.sum("minutes_played").alias("exposure_minutes")
-    )
-    inj = with_position(_silver_injuries(read_table(spark, root, "injuries")), pos).groupBy(
-        "position"
-    ).agg(F.count(F.lit(1)).alias("injuries"))
+    # Summed per player first, so that the join sees one row of each.
+    minutes = _silver(spark, root).groupBy("player_id").agg(F.sum("minutes_played").alias("minutes"))
+    exp = with_position(minutes, pos).groupBy("position").agg(F.sum("minutes").alias("exposure_minutes"))
+    reports = _silver_injuries(read_table(spark, root, "injuries")).groupBy("player_id").count()
+    inj = with_position(reports, pos).groupBy("position").agg(F.sum("count").alias("injuries"))
     j = exp.join(inj, "position", "full_outer")
     minutes = F.coalesce(F.col("exposure_minutes"), F.lit(0)).cast("bigint")
     n = F.coalesce(F.col("injuries"), F.lit(0)).cast("bigint")
@@ -197,7 +197,7 @@ def workload_flag(spark: SparkSession, root: str, quantile: float = 0.9,
         .groupBy(F.col("position").alias("_tp"))
         .agg(F.percentile_approx("workload_7d", quantile, 100000).alias("threshold"))
     )
-    j = g.join(thresholds, g["position"] == thresholds["_tp"], "left")
+    j = join_small(g, thresholds, g["position"] == thresholds["_tp"])
     return j.select(
         "player_id", "match_id", "position", "workload_7d", F.col("threshold").cast("double"),
         (F.col("workload_7d") > F.col("threshold")).alias("workload_flag"),

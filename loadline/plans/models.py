@@ -1,8 +1,8 @@
 """Risk models and their evaluation over the gold feature table.
 
 Scores here describe associations in historical data, not causes. The
-classifier is a logistic regression fitted by Newton steps on DataFrame
-aggregates (see ``operators.logistic``); every fit, refit and score stays a
+classifier is a logistic regression fitted by Newton steps, each one pass
+over the rows (see ``operators.logistic``); every fit, refit and score stays a
 Spark job over the whole feature table, and only coefficient-sized numbers
 reach the driver.
 """
@@ -173,8 +173,7 @@ def holdout_split(training: DataFrame, horizon_days: int = HORIZON_DAYS) -> tupl
 
 def fit_classifier(train: DataFrame) -> tuple[LR.Design, list[float]]:
     design = LR.fit_design(train, NUMERIC_FEATURES, CATEGORY_FEATURE)
-    beta = LR.fit_logistic(train, design, LABEL)[None]
-    return design, [float(b) for b in beta]
+    return design, LR.fit_logistic(train, design, LABEL)
 
 
 def save_model(spark: SparkSession, root: str, design: LR.Design, beta: list[float],
@@ -236,78 +235,21 @@ def model_evaluation(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ bootstrap
 
 BOOTSTRAP_REPLICATES = 200
-BOOTSTRAP_SEED = 17
-# Interval end points need far less precision than the reported model.
-BOOTSTRAP_TOL = 1e-6
-# Cumulative Poisson(1) probabilities P(K <= k) for k = 0..7, for drawing replicate weights.
-POISSON1_CDF = [0.36787944117144233, 0.7357588823428847, 0.9196986029286058,
-                0.9810118431238462, 0.9963401531726562, 0.9994058151824183,
-                0.9999167588507119, 0.9999898648475608]
-
-
-def poisson_weight(key, replicate, seed: int = BOOTSTRAP_SEED):
-    """Poisson(1) weight of a row in one replicate, drawn from a hash: the same on every rerun."""
-    h = F.xxhash64(key, replicate, F.lit(seed))
-    u = (F.pmod(h, F.lit(1 << 52)).cast("double")) / float(1 << 52)
-    w = F.lit(len(POISSON1_CDF))
-    for k in reversed(range(len(POISSON1_CDF))):
-        w = F.when(u < POISSON1_CDF[k], F.lit(k)).otherwise(w)
-    return w.cast("double")
-
-
-def bootstrap_fits(train: DataFrame, design: LR.Design, beta: list[float],
-                   replicates: int = BOOTSTRAP_REPLICATES) -> list:
-    """Coefficients of ``replicates`` Poisson-bootstrap refits, all fitted in the same passes.
-
-    Every refit starts from the full-data coefficients ``beta``, which are
-    close to each replicate's optimum, so few Newton passes are needed.
-    """
-    rep = train.select("*", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("_rep"))
-    w = poisson_weight(F.concat_ws(":", "player_id", "match_id"), F.col("_rep"))
-    rep = rep.withColumn("_w", w).where(F.col("_w") > 0)
-    betas = LR.fit_logistic(rep, design, LABEL, weight=F.col("_w"), group="_rep",
-                            keys=list(range(1, replicates + 1)), init=beta, tol=BOOTSTRAP_TOL)
-    return [[float(v) for v in betas[k]] for k in sorted(betas)]
 
 
 def bootstrap_interval(spark: SparkSession, root: str) -> DataFrame:
     """2.5 and 97.5 percentiles of each hold-out score over the bootstrap refits.
 
-    Each hold-out row is scored by every replicate through a join with the
-    coefficient table (one row per replicate), and its sorted scores give the
-    interpolated percentiles.
+    Rows are neither copied nor shuffled per refit: weights and scores of all refits are computed
+    where a row lies.
     """
     train, hold, _ = holdout_split(gold.gold_training(spark, root))
     design, beta = fit_classifier(train)
-    reps = bootstrap_fits(train, design, beta)
-    n = len(reps)
-    d = len(beta)
-    coefs = LR.coefficient_table(spark, dict(enumerate(reps, start=1)), "_rep", d)
-    keyed = hold.select("player_id", "match_id", "anchor_ts", *design.numeric,
-                        *([design.category] if design.category else []),
-                        LR.score_column(design, beta).alias("injury_risk_score"),
-                        F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(n).cast("bigint")))
-                        .alias("_rep"))
-    per_rep = keyed.join(F.broadcast(coefs), "_rep").select(
-        "player_id", "match_id", "anchor_ts", "injury_risk_score",
-        LR.linear_score(design, coefs, "_rep").alias("_score"),
-    )
-    grouped = per_rep.groupBy("player_id", "match_id", "anchor_ts", "injury_risk_score").agg(
-        F.array_sort(F.collect_list("_score")).alias("_s")
-    )
-
-    def pct(q: float):
-        pos = q * (n - 1)
-        lo = int(pos)
-        frac = pos - lo
-        a = F.element_at(F.col("_s"), lo + 1)
-        b = F.element_at(F.col("_s"), min(lo + 2, n))
-        return a + (b - a) * F.lit(frac)
-
-    return grouped.select(
-        "player_id", "match_id", "anchor_ts", "injury_risk_score",
-        pct(0.025).alias("ci_95_low"), pct(0.975).alias("ci_95_high"),
-        F.lit(n).alias("replicates"),
+    fits = LR.bootstrap_fits(train, design, LABEL, ["player_id", "match_id"], beta, BOOTSTRAP_REPLICATES)
+    ranged = LR.score_range(score(hold, design, beta), design, fits, ("ci_95_low", 0.025), ("ci_95_high", 0.975))
+    return ranged.select(
+        "player_id", "match_id", "anchor_ts", F.col("score").alias("injury_risk_score"),
+        "ci_95_low", "ci_95_high", F.lit(BOOTSTRAP_REPLICATES).alias("replicates"),
     )
 
 

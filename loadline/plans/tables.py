@@ -125,14 +125,14 @@ def match_weather(spark: SparkSession, root: str) -> DataFrame:
 SURFACE_CODES = [("natural", 0), ("hybrid", 1), ("artificial", 2)]
 
 
-def surface_encode(spark: SparkSession, root: str) -> DataFrame:
-    mc = read_table(spark, root, "match_conditions")
+def surface_codes(conditions: DataFrame) -> DataFrame:
+    """Surface code and one-hot columns of each row of match conditions; unknown text has no code."""
     norm = F.lower(strip_ws("surface_type"))
     code = None
     for prefix, value in SURFACE_CODES:
         cond = norm.startswith(prefix)
         code = F.when(cond, F.lit(value)) if code is None else code.when(cond, F.lit(value))
-    out = mc.select("condition_id", "match_id", code.cast("int").alias("surface_code"))
+    out = conditions.select("condition_id", "match_id", code.cast("int").alias("surface_code"))
     for prefix, value in SURFACE_CODES:
         out = out.withColumn(
             f"is_{prefix}", F.coalesce((F.col("surface_code") == value).cast("int"), F.lit(0))
@@ -140,6 +140,10 @@ def surface_encode(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def surface_encode(spark: SparkSession, root: str) -> DataFrame:
+    return surface_codes(read_table(spark, root, "match_conditions"))
+
+
 def injury_page_extract(spark: SparkSession, root: str) -> DataFrame:
     return P.injury_page_rows(read_table(spark, root, "injury_pages"))
 
