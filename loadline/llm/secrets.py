@@ -28,14 +28,18 @@ ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ASSIGN_LENGTH, ACCESS_LENGTH = 6, 20
 KINDS = ("assign", "access", "hex", "novel")
 
-#: Words after which a string may be a credential, and how far after.
+#: Words after which a string may be a credential, and how far after them or after the last credential found.
 SENSITIVE = re.compile(
     r"(?:api|access|private|signing|encryption|client|account|session|shared|master|deploy)[\s_-]?(?:key|token|secret|id)|"
     r"authorization|bearer|credentials?|passphrase|password|passwd|pwd|secret|token|webhook|connection[\s_-]?string",
     re.IGNORECASE | re.ASCII,
 )
 REACH = 64
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=~.-]{16,512}")
+SHORTEST = 16
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=~.-]{{{SHORTEST},}}")
+#: Keys are folded at 64, 70 or 76 characters; an escaped line break adds one. Their last line can be too short to measure.
+FOLDED = range(64, 78)
+NEXT_LINE = re.compile(r"""(?:\\r)?(?:\\n|\r?\n)[ \t]*([A-Za-z0-9+/]+={0,2})(?=[\s\\"']|$)""")
 CONTEXT = 256
 #: Compressed bytes per character at which a string counts as random; base64 text carries 0.75.
 NOVELTY = 0.6
@@ -76,21 +80,32 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def novel_spans(text: str, known: list[tuple[int, int, int]], meter: NoveltyMeter) -> list[tuple[int, int, int]]:
-    """Spans of incompressible strings in a sensitive context that no known span touches."""
+    """Spans of incompressible strings in a sensitive context that no known span covers.
+
+    The context goes on after each credential, so that all lines of a key are found.
+    """
     found, searched = [], 0
     for word in SENSITIVE.finditer(text):
-        end = word.end() + REACH
-        at = max(word.end(), searched)
-        while at < end and (m := CANDIDATE.search(text, at, min(len(text), end + 512))) and m.start() < end:
-            at = searched = m.end()
-            string = m[0]
+        at, end = max(word.end(), searched), word.end() + REACH
+        while at < end and (near := CANDIDATE.search(text, at, end + SHORTEST - 1)):
+            start = near.start()
+            string = CANDIDATE.match(text, start)[0]
+            at = searched = start + len(string)
+            if any(s <= start and at <= e for s, _, e in known):
+                end = at + REACH
+                continue
             if not (any(c.isdigit() for c in string) and any(c.isalpha() for c in string)):
                 continue
-            if any(s < m.end() and m.start() < e for s, _, e in known):
+            around = text[max(0, start - CONTEXT) : start] + text[at : at + CONTEXT]
+            if meter.bytes_per_character(string, around) < NOVELTY:
                 continue
-            around = text[max(0, m.start() - CONTEXT) : m.start()] + text[m.end() : m.end() + CONTEXT]
-            if meter.bytes_per_character(string, around) >= NOVELTY:
-                found.append((m.start(), 3, m.end()))
+            found.append((start, 3, at))
+            width = len(string)
+            while width in FOLDED and (line := NEXT_LINE.match(text, at)) and len(line[1]) <= width:
+                at = searched = line.end(1)
+                width = len(line[1])
+                found.append((line.start(1), 3, at))
+            end = at + REACH
     return found
 
 
