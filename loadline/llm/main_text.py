@@ -152,7 +152,7 @@ def _container(path: str) -> str:
 
 
 def main_text(html: str) -> str:
-    """The article of one page: its blocks in page order, one per line; empty if there is none."""
+    """The article of one page: its blocks in page order with an empty line between them; empty if there is none."""
     parser = _Blocks()
     parser.feed(html)
     parser.close()
@@ -168,7 +168,7 @@ def main_text(html: str) -> str:
             held[container] = held.get(container, 0.0) + len(text)
     named = [c for c in held if c.rpartition("/")[2] in ARTICLE_TAGS]
     best = max(named or held, key=lambda c: held[c])
-    return "\n".join(text for path, text in blocks if path == best or path.startswith(f"{best}/"))
+    return "\n\n".join(text for path, text in blocks if path == best or path.startswith(f"{best}/"))
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", text: str = "text") -> DataFrame:

@@ -12,7 +12,7 @@ PAGE = """<html><head><title>T</title><script>var a="</p>";</script></head><body
 def test_main_text_keeps_the_article_only(spark):
     pages = spark.createDataFrame([(1, PAGE, "old"), (2, None, "old"), (3, "", "old"), (4, "Plain &lt;text&gt;", "old")], "page_id long, html string, text string")
     found = {r.page_id: r.text for r in extract_main_text(pages).collect()}
-    assert found == {1: "Head & line\nFirst part, bold.\nSecond part.\nPoint", 2: "", 3: "", 4: "Plain <text>"}
+    assert found == {1: "Head & line\n\nFirst part, bold.\n\nSecond part.\n\nPoint", 2: "", 3: "", 4: "Plain <text>"}
 
 
 def test_archives_read_back_what_was_written(spark, tmp_path):
