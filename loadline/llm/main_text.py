@@ -1,14 +1,16 @@
 """Main text of web pages by tag-path ratios.
 
 A page is read as text blocks, each under the path of block elements that hold it. Per path,
-text length and punctuation per block are aggregated, smoothed over neighbouring paths in page
-order, and fused into one score. Paths above the page's threshold are content; the element that
-holds most of their text is the article, and all of its blocks are kept, so that headings and
-short lists inside it survive. Elements that name themselves boilerplate never score.
+text length and punctuation per block are fused into one score, smoothed over neighbouring paths in
+page order. Blocks whose path scores above the page's threshold are content. The nearest element that
+holds all content brings back its headings and lists, which are too short to score. Elements that name
+themselves boilerplate never score, and if a page marks an article, nothing outside it counts.
 """
 
 from __future__ import annotations
 
+import math
+import posixpath
 import re
 from collections.abc import Container, Iterator
 from html.parser import HTMLParser
@@ -50,6 +52,11 @@ BOILERPLATE_NAMES = re.compile(
 ARTICLE_TAGS = ("article", "main")
 ABOVE_PARAGRAPH = BLOCK_TAGS - {"p"}
 NOTHING: frozenset[str] = frozenset()
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Besides headings, elements whose text belongs to the article around it however short it is.
+SHORT_TEXTS = frozenset("li dt dd blockquote pre figcaption caption th td".split())
+#: Score of a short line without punctuation: its length.
+SHORT_LINE = 25
 PUNCTUATION = re.compile(r"[.,;:!?…、。！，？]")
 
 
@@ -61,13 +68,20 @@ def _named_boilerplate(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
     return bool(names and tag not in ("html", "body", *ARTICLE_TAGS) and BOILERPLATE_NAMES.search(names))
 
 
+Block = tuple[str, str, str]
+
+
 class _Blocks(HTMLParser):
-    """Collects (path, text) for every text block outside boilerplate, in page order."""
+    """Collects (path, text, place) for every text block outside boilerplate, in page order.
+
+    A path names the block elements around a text by their tags, a place by their numbers on the page.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, str]] = []
-        self._open: list[tuple[str, str, bool]] = []  # tag, path, dropped
+        self.blocks: list[Block] = []
+        self._open: list[tuple[str, str, str, bool]] = []  # tag, path, place, dropped
+        self._number = 0
         self._text: list[str] = []
 
     def _end_block(self) -> None:
@@ -75,7 +89,8 @@ class _Blocks(HTMLParser):
             text = " ".join("".join(self._text).split())
             self._text = []
             if text:
-                self.blocks.append((self._open[-1][1] if self._open else "", text))
+                path, place = self._open[-1][1:3] if self._open else ("", "")
+                self.blocks.append((path, text, place))
 
     def _close(self, kinds: Container[str], within: Container[str]) -> None:
         """Close the nearest open element of ``kinds`` unless one of ``within`` stands before it."""
@@ -97,7 +112,7 @@ class _Blocks(HTMLParser):
                 self._close(*IMPLIED_ENDS[tag])
         if tag in VOID_TAGS:
             return
-        path, dropped = self._open[-1][1:] if self._open else ("", False)
+        path, place, dropped = self._open[-1][1:] if self._open else ("", "", False)
         if not dropped:
             dropped = (
                 tag in DROPPED_TAGS
@@ -105,8 +120,9 @@ class _Blocks(HTMLParser):
                 or bool(attrs and _named_boilerplate(tag, attrs))
             )
         if tag in BLOCK_TAGS:
-            path = f"{path}/{tag}"
-        self._open.append((tag, path, dropped))
+            self._number += 1
+            path, place = f"{path}/{tag}", f"{place}/{self._number}"
+        self._open.append((tag, path, place, dropped))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -117,7 +133,7 @@ class _Blocks(HTMLParser):
         self._close((tag,), NOTHING if tag in BLOCK_TAGS else BLOCK_TAGS)
 
     def handle_data(self, data: str) -> None:
-        if not (self._open and self._open[-1][2]):
+        if not (self._open and self._open[-1][3]):
             self._text.append(data)
 
     def close(self) -> None:
@@ -125,30 +141,42 @@ class _Blocks(HTMLParser):
         self._end_block()
 
 
-def _path_scores(blocks: list[tuple[str, str]]) -> dict[str, float]:
-    """Fused, smoothed ratio of each path: text length times punctuation, both per block."""
+def _path_scores(blocks: list[Block]) -> dict[str, float]:
+    """Smoothed logarithm of each path's ratio: text length times punctuation, both per block."""
     length: dict[str, int] = {}
     marks: dict[str, int] = {}
     count: dict[str, int] = {}
-    for path, text in blocks:
+    for path, text, _ in blocks:
         length[path] = length.get(path, 0) + len(text)
         marks[path] = marks.get(path, 0) + len(PUNCTUATION.findall(text))
         count[path] = count.get(path, 0) + 1
     paths = list(length)
-    raw = [length[p] / count[p] * (1 + marks[p] / count[p]) for p in paths]
+    # Logarithms keep a long text from lifting the adverts beside it.
+    raw = [math.log(length[p] / count[p] * (1 + marks[p] / count[p])) for p in paths]
     last = len(paths) - 1
-    return {p: 0.25 * raw[max(i - 1, 0)] + 0.5 * raw[i] + 0.25 * raw[min(i + 1, last)] for i, p in enumerate(paths)}
+    return {p: 0.125 * raw[max(i - 1, 0)] + 0.75 * raw[i] + 0.125 * raw[min(i + 1, last)] for i, p in enumerate(paths)}
+
+
+def _content(blocks: list[Block]) -> list[bool]:
+    """Which blocks have a path that scores over a third of the way from a short line to the page's usual text."""
+    scores = _path_scores(blocks)
+    usual = sum(scores[path] * len(text) for path, text, _ in blocks) / sum(len(text) for _, text, _ in blocks)
+    short = math.log(SHORT_LINE)
+    return [usual <= short or scores[path] >= short + (usual - short) / 3 for path, _, _ in blocks]
 
 
-def _container(path: str) -> str:
-    """The outermost article element on a path, else the element that holds the block."""
+def _article(path: str) -> str:
+    """The outermost article element on a path; empty if there is none."""
     parts = path.split("/")
-    for i, tag in enumerate(parts):
-        if tag in ARTICLE_TAGS:
-            return "/".join(parts[: i + 1])
-    while len(parts) > 1 and parts[-1] in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ul", "ol", "blockquote", "pre"):
-        parts.pop()
-    return "/".join(parts)
+    return next(("/".join(parts[: i + 1]) for i, tag in enumerate(parts) if tag in ARTICLE_TAGS), "")
+
+
+def _holder(path: str, place: str) -> str:
+    """Place of the element that holds the paragraph, heading, list or the like at the end of a path."""
+    tags, numbers = path.split("/"), place.split("/")
+    while len(tags) > 1 and tags[-1] in HEADINGS | SHORT_TEXTS | {"p", "ul", "ol", "dl"}:
+        tags.pop()
+    return "/".join(numbers[: len(tags)]) or "/"
 
 
 def main_text(html: str) -> str:
@@ -159,16 +187,27 @@ def main_text(html: str) -> str:
     blocks = parser.blocks
     if not blocks:
         return ""
-    scores = _path_scores(blocks)
-    threshold = sum(scores.values()) / len(scores) / 2
-    held: dict[str, float] = {}
-    for path, text in blocks:
-        if scores[path] >= threshold:
-            container = _container(path)
-            held[container] = held.get(container, 0.0) + len(text)
-    named = [c for c in held if c.rpartition("/")[2] in ARTICLE_TAGS]
-    best = max(named or held, key=lambda c: held[c])
-    return "\n\n".join(text for path, text in blocks if path == best or path.startswith(f"{best}/"))
+    held: dict[str, int] = {}
+    for path, text, _ in blocks:
+        if article := _article(path):
+            held[article] = held.get(article, 0) + len(text)
+    if held:
+        best = max(held, key=held.__getitem__)
+        blocks = [b for b in blocks if _article(b[0]) == best]
+    kept = _content(blocks)
+    above = posixpath.commonpath([_holder(path, place) for (path, _, place), k in zip(blocks, kept) if k]).rstrip("/")
+    depth = above.count("/") + 1
+    # Tags of each block below that element; none for blocks outside it.
+    tags = [set(path.split("/")[depth:]) if place.startswith(f"{above}/") else NOTHING for path, _, place in blocks]
+    started = False
+    for i, content in enumerate(kept):  # a list before any heading or content is a menu
+        started = started or content or bool(tags[i] & HEADINGS)
+        kept[i] = content or bool(started and tags[i] & SHORT_TEXTS)
+    followed = False
+    for i in reversed(range(len(kept))):  # a heading needs text below it
+        kept[i] = kept[i] or bool(followed and tags[i] & HEADINGS)
+        followed = followed or kept[i]
+    return "\n\n".join(text for (_, text, _), k in zip(blocks, kept) if k)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", text: str = "text") -> DataFrame:

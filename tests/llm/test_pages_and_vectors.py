@@ -2,7 +2,7 @@ import gzip
 
 from loadline.llm import nearest, warc
 from loadline.llm.components import connected_components
-from loadline.llm.main_text import extract_main_text
+from loadline.llm.main_text import extract_main_text, main_text
 
 PAGE = """<html><head><title>T</title><script>var a="</p>";</script></head><body><nav><ul><li>Menu</li></ul></nav>
 <div class="ad">Buy this, now.</div><article><h1>Head &amp; line</h1><p>First  part,<b> bold</b>.<br><p>Second part.</p>
@@ -15,6 +15,18 @@ def test_main_text_keeps_the_article_only(spark):
     assert found == {1: "Head & line\n\nFirst part, bold.\n\nSecond part.\n\nPoint", 2: "", 3: "", 4: "Plain <text>"}
 
 
+def test_path_scores_select_the_blocks_of_an_article():
+    long = "This part of the text tells, at some length, what happened; it goes on for a while. " * 4
+    long = long.strip()
+    advert = "<div>Buy this, now.</div>"
+    page = f"<article><h1>Head</h1><p>{long}</p>{advert}<h2>List</h2><ul><li>Point</li></ul><p>{long}</p></article>"
+    assert main_text(page).split("\n\n") == ["Head", long, "List", "Point", long]
+    intro = "The introduction is shorter, but it belongs to the text as well."
+    sections = f"<section>{long}</section><section>{long}</section>"
+    page = f"<body><ul><li>Menu</li></ul><div><h1>Head</h1><p>{intro}</p>{sections}</div>{advert}</body>"
+    assert main_text(page).split("\n\n") == ["Head", intro, long, long]
+
+
 def test_archives_read_back_what_was_written(spark, tmp_path):
     rows = [(3, "http://a/ b", "same"), (1, None, "same"), (2, "u", "WARC/1.1\r\n\r\n\r\ntrap"), (4, "u", None), (5, "u", "")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
