@@ -1,8 +1,10 @@
 """Benchmark passages in documents, found with DataFrame functions only.
 
 A window as long as a benchmark item is compared with the item by SimHash, and verified by the
-weighted similarity of their word shingles. Similar texts share a shingle, so windows are cut only
-where a document holds a shingle of an item, lined up as in the item; no other window can pass. The
+weighted similarity of their word shingles. Windows are cut where a document holds a shingle of an item,
+lined up as in the item, and where they begin with such a shingle: moving a window on past a shingle that
+the item lacks never lowers its similarity, so one of the latter is always a most similar window. Of
+these, windows with too few shared shingles to reach the least similarity are left out. The
 fingerprints are cut into one block more than bits may differ: two within the radius agree on a
 block, so a join on equal blocks finds them all.
 """
@@ -71,11 +73,23 @@ def _similarity(a: Column, b: Column) -> Column:
     return total(F.least) / total(F.greatest)
 
 
+def _starts(places: Column, length: Column, size: Column, words: Column) -> Column:
+    """Those of the sorted ``places`` of shared shingles where a window begins that can be similar enough."""
+    reach = length - size  # from a window's first shingle to its last
+
+    def enough(place: Column, i: Column) -> Column:
+        held = F.least(reach, words - size - place) + 1  # fewer shingles where the text ends
+        needed = F.ceil((reach + 1 + held) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6).cast("int")
+        return F.coalesce(F.get(places, i + needed - 1) <= place + reach, F.lit(False))
+
+    return F.filter(places, enough)
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a benchmark item: (``doc_id``, ``item_id``, ``start``, ``similarity``).
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``; other columns don't
-    matter. One row per document and item with its most similar window, the earliest of equal ones;
+    matter. One row per document and item with its most similar window, the earliest of equal ones that were cut;
     ``start`` counts words from 0. Words are runs of letters and digits in lower case. Items of fewer
     than five words are compared as one shingle. Null or empty texts and null ids match nothing,
     repeated rows count once, and an empty table on either side gives no rows.
@@ -101,14 +115,19 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = []
     for size in [r["size"] for r in items.select("size").distinct().collect()]:
         shingles = worded.select("doc_id", _words(F.col("text")).alias("words")).select(
-            "doc_id", F.posexplode(_shingles(F.col("words"), size)).alias("place", "shingle")
+            "doc_id", F.size("words").alias("total"), F.posexplode(_shingles(F.col("words"), size)).alias("place", "shingle")
         )
         hits = join_small(shingles, known.where(F.col("size") == size), "shingle", "inner", max_rows=MOST_BROADCAST)
-        found.append(hits.select("doc_id", "size", "length", F.greatest(F.col("place") - F.col("at"), F.lit(0)).alias("start")))
+        lined_up = F.greatest(F.col("place") - F.col("at"), F.lit(0)).alias("lined_up")
+        found.append(hits.select("doc_id", "total", "size", "length", "place", lined_up))
     if not found:
         return docs.sparkSession.createDataFrame([], "doc_id long, item_id long, start int, similarity double")
+    begins = _starts(*map(F.col, ("places", "length", "size", "total")))
     starts = (
         reduce(DataFrame.union, found)
+        .groupBy("doc_id", "total", "size", "length")
+        .agg(F.sort_array(F.collect_set("place")).alias("places"), F.collect_set("lined_up").alias("lined_up"))
+        .select("doc_id", "size", "length", F.explode(F.array_union("lined_up", begins)).alias("start"))
         .distinct()
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("size", "length", "start")).alias("cuts"))
