@@ -12,6 +12,8 @@ over a whole window form a block, and the block's smallest document decides whic
 
 from __future__ import annotations
 
+import gc
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadline.context import checkpoint_dir
+from loadline.context import checkpoint_dir, write_table
 from loadline.llm.batches import batch, documents, small_batches, utf8
 from loadline.operators.joins import join_small
 
@@ -203,18 +205,38 @@ def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _indexed(held)
 
 
-def _repeated_stretches(texts: DataFrame) -> DataFrame:
-    """Stretches (``key``, ``start``, ``stop``) covered by windows that also start in a smaller document."""
-    found = _anchored(texts)
-    shared = found.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
+def _release(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of steps whose results are stored: it does so once nothing refers to them."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
+def _shared_anchors(texts: DataFrame) -> DataFrame:
+    """Anchors of several documents, with the smallest and the number of parts that its task is split into."""
+    shared = _anchored(texts).groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
     shared = shared.where("first < last").select("anchor", "first", "n").checkpoint()
     crowded = shared.groupBy("first").agg(F.ceil(F.sum("n") / GROUP_ANCHORS).alias("parts")).where("parts > 1").checkpoint()
-    shared = join_small(shared, crowded, "first").select("anchor", "first", F.coalesce("parts", F.lit(1).cast("long")).alias("parts"))
-    places = found.join(shared, "anchor").groupBy("key").agg(F.collect_set(F.struct("place", "first", "parts")).alias("places"))
+    return join_small(shared, crowded, "first").select("anchor", "first", F.coalesce("parts", F.lit(1).cast("long")).alias("parts"))
+
+
+def _compared(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """What the tasks find in the fragments around ``places``."""
     fragments = texts.join(places, "key").select("key", "doc_id", "text", "places").mapInArrow(_fragments, FRAGMENT)
     dealt = fragments.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
     dealt = dealt.repartition("first", "part").sortWithinPartitions("first", "part")
-    stretches = dealt.mapInArrow(_grouped, FOUND).checkpoint()
+    return dealt.mapInArrow(_grouped, FOUND).checkpoint()
+
+
+def _repeated_stretches(texts: DataFrame) -> DataFrame:
+    """Stretches (``key``, ``start``, ``stop``) covered by windows that also start in a smaller document."""
+    spark = texts.sparkSession
+    shared = _shared_anchors(texts)
+    _release(spark)
+    places = _anchored(texts).join(shared, "anchor").groupBy("key").agg(F.collect_set(F.struct("place", "first", "parts")).alias("places"))
+    places = write_table(places, f"{checkpoint_dir(spark)}/places-{uuid.uuid4().hex}")
+    _release(spark)
+    stretches = _compared(texts, places)
+    _release(spark)
     opened = stretches.where("open IS NOT NULL")
     seen = opened.groupBy("open").agg(F.min("doc_id").alias("first"))
     late = opened.join(seen, "open").where("doc_id > first")
