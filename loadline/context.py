@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,6 +55,11 @@ def workspace(spark: SparkSession, root: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), key, *parts])
 
 
+def run_folder(spark: SparkSession, root: str, *parts: str) -> str:
+    """A folder of its own for the tables of one run, so that the results of earlier runs stay readable."""
+    return workspace(spark, root, *parts, uuid.uuid4().hex)
+
+
 def write_table(
     df: DataFrame,
     path: str,

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadline.context import workspace, write_table
+from loadline.context import run_folder, write_table
 from loadline.operators import reports as R
 from loadline.sources.tables import read_table
 
@@ -28,7 +28,7 @@ def enriched_injuries(spark: SparkSession, root: str) -> DataFrame:
 def gold_injuries(spark: SparkSession, root: str) -> DataFrame:
     """Write the gold injury table and return it."""
     gold = enriched_injuries(spark, root).select(*R.GOLD_INJURY_COLUMNS)
-    return write_table(gold, workspace(spark, root, "gold", "injuries"))
+    return write_table(gold, run_folder(spark, root, "gold", "injuries"))
 
 
 def dimension_filter(

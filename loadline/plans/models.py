@@ -16,7 +16,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadline.context import DAY_US, workspace, write_table
+from loadline.context import DAY_US, run_folder, workspace, write_table
 from loadline.functions.columns import micros, season_label
 from loadline.operators import evaluation as EV
 from loadline.operators import logistic as LR
@@ -95,8 +95,8 @@ def survival_model(spark: SparkSession, root: str) -> DataFrame:
     training = gold.gold_training(spark, root)
     rows = survival_frame(training, read_table(spark, root, "injuries"), carry=COX_COVARIATES)
     fit, hazard = SV.cox_fit(rows, "time_days", "event", COX_COVARIATES,
-                             workspace(spark, root, "models", "cox_rows"))
-    write_table(hazard, workspace(spark, root, "models", "cox_baseline_hazard"))
+                             run_folder(spark, root, "models", "cox_rows"))
+    write_table(hazard, run_folder(spark, root, "models", "cox_baseline_hazard"))
     return spark.createDataFrame(
         [(c, b, math.exp(b), fit["n_rows"], fit["n_events"])
          for c, b in zip(COX_COVARIATES, fit["coef"])],
@@ -208,7 +208,7 @@ def model_evaluation(spark: SparkSession, root: str) -> DataFrame:
     feats = with_season(training).drop("season")
     # Written once: every Newton step of every fold then scans a stored table.
     assigned = write_table(feats.join(folds, ["player_id", "match_id"], "inner"),
-                           workspace(spark, root, "models", "fold_rows"), partition_by=["fold"])
+                           run_folder(spark, root, "models", "fold_rows"), partition_by=["fold"])
     fold_ids = sorted(r[0] for r in folds.select("fold").distinct().collect())
     rows = []
     results = None

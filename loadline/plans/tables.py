@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadline.context import workspace, write_table
+from loadline.context import run_folder, workspace, write_table
 from loadline.functions.columns import strip_ws, utc_date
 from loadline.operators import fuzzy as FZ
 from loadline.operators import maintenance as M
@@ -28,14 +28,14 @@ OTHER_TIER = 4
 def silver_appearances(spark: SparkSession, root: str) -> DataFrame:
     """Write silver appearances and their quarantine; return the silver table."""
     silver, quarantine = split_appearances(read_table(spark, root, "appearances"))
-    write_table(quarantine, workspace(spark, root, "silver", "appearances_quarantine"))
-    return write_table(silver, workspace(spark, root, "silver", "appearances"))
+    write_table(quarantine, run_folder(spark, root, "silver", "appearances_quarantine"))
+    return write_table(silver, run_folder(spark, root, "silver", "appearances"))
 
 
 def silver_injuries(spark: SparkSession, root: str) -> DataFrame:
     return write_table(
         _silver_injuries(read_table(spark, root, "injuries")),
-        workspace(spark, root, "silver", "injuries"),
+        run_folder(spark, root, "silver", "injuries"),
     )
 
 
@@ -63,7 +63,7 @@ def player_history_scd2(spark: SparkSession, root: str) -> DataFrame:
         changes, entity="player_id", time="changed_at", attrs=["team_id", "position"],
         order=["changed_at", "ingestion_ts", "change_id"],
     )
-    return write_table(hist, workspace(spark, root, "tables", "player_history"))
+    return write_table(hist, run_folder(spark, root, "tables", "player_history"))
 
 
 def anchor_table(spark: SparkSession, root: str) -> DataFrame:
@@ -151,7 +151,7 @@ def injury_page_extract(spark: SparkSession, root: str) -> DataFrame:
 def injury_dataset_build(spark: SparkSession, root: str) -> DataFrame:
     """Typed injury rows from stored pages, written as a CSV with header (overwrite)."""
     typed = P.type_injury_rows(P.injury_page_rows(read_table(spark, root, "injury_pages")))
-    path = workspace(spark, root, "datasets", "injuries_csv")
+    path = run_folder(spark, root, "datasets", "injuries_csv")
     typed.write.mode("overwrite").option("header", True).csv(path)
     return spark.read.schema(typed.schema).option("header", True).csv(path)
 
@@ -250,7 +250,7 @@ def entity_resolution(spark: SparkSession, root: str) -> DataFrame:
     names = read_table(spark, root, "appearances").select(F.col("player_name").alias("raw_name")) \
         .unionByName(read_table(spark, root, "injuries").select(F.col("player_name").alias("raw_name")))
     resolved = write_table(resolve_names(names, read_table(spark, root, "players")),
-                           workspace(spark, root, "identity", "resolved_names"))
+                           run_folder(spark, root, "identity", "resolved_names"))
     write_table(resolved.where(F.col("resolved_id").isNull()),
-                workspace(spark, root, "identity", "unresolved_names"))
+                run_folder(spark, root, "identity", "unresolved_names"))
     return resolved
