@@ -199,6 +199,50 @@ def trailing_features(
     return out
 
 
+def totals_in_force(
+    anchors: DataFrame,
+    amounts: DataFrame,
+    *,
+    entity: str,
+    anchor_time: str,
+    names: Sequence[str],
+    bucket_days: int = DEFAULT_BUCKET_DAYS,
+) -> DataFrame:
+    """Totals of the amounts that are in force at each anchor.
+
+    ``amounts`` has ``entity``, ``name``, ``after_us``, ``until_us`` and ``amount``: the amount counts in the column
+    ``name`` of every anchor of its entity with after < time <= until, both in microseconds. Adds one double
+    column per name to the anchors, 0.0 where nothing is in force or where entity or time is NULL.
+
+    An amount enters a running total after its start and leaves it after its end, once in
+    each time bucket that it touches, so the cost is linear in the rows while spans stay within a few buckets.
+    """
+    bw = F.lit(bucket_days * DAY_US)
+    columns = anchors.columns
+    row_type = anchors.select(F.struct(*columns).alias("r")).schema["r"].dataType
+    at = micros(anchor_time)
+    probes = anchors.select(
+        F.col(entity).alias("_e"), F.floor(at / bw).alias("_b"), at.alias("_t"), F.lit(None).cast("string").alias("_n"),
+        F.lit(0.0).alias("_v"), F.lit(True).alias("_a"), F.struct(*columns).alias("_row"),
+    )
+    spans = amounts.where(F.col(entity).isNotNull() & (F.col("after_us") < F.col("until_us")))
+    buckets = F.sequence(F.floor(F.col("after_us") / bw), F.floor(F.col("until_us") / bw))
+    change = F.explode(F.array(
+        F.struct(F.col("after_us").alias("t"), F.col("amount").cast("double").alias("v")),
+        F.struct(F.col("until_us").alias("t"), (-F.col("amount")).cast("double").alias("v")),
+    ))
+    changes = (
+        spans.select(entity, "name", "after_us", "until_us", "amount", F.explode(buckets).alias("_b"))
+        .select(F.col(entity).alias("_e"), "_b", F.col("name").alias("_n"), change.alias("c"))
+        .select("_e", "_b", F.col("c.t").alias("_t"), "_n", F.col("c.v").alias("_v"), F.lit(False).alias("_a"),
+                _null_of(row_type).alias("_row"))
+    )
+    earlier = Window.partitionBy("_e", "_b").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
+    totals = {n: F.coalesce(F.sum(F.when(F.col("_n") == n, F.col("_v"))).over(earlier), F.lit(0.0)) for n in names}
+    out = probes.unionByName(changes).select("_a", "_row", *[t.alias(n) for n, t in totals.items()]).where("_a")
+    return out.select(*[F.col("_row")[c].alias(c) for c in columns], *names)
+
+
 def running_position(
     df: DataFrame,
     *,
@@ -259,6 +303,7 @@ def asof_match(
     ks: Sequence[int] = (1,),
     direction: str = "backward",
     inclusive: bool = False,
+    keep_all: bool = False,
     bucket_days: int = DEFAULT_BUCKET_DAYS,
 ) -> DataFrame:
     """The k-th nearest target row before (or after) each probe of the same entity.
@@ -267,7 +312,8 @@ def asof_match(
     time < probe time (``inclusive``: <=). forward: the 1st is the earliest with
     time > probe time (``inclusive``: >=), ties to the smaller tiebreak.
     Returns each probe row once per k that exists, with ``k`` and the target
-    columns prefixed ``m_``; probes with a NULL entity or time get no rows.
+    columns prefixed ``m_``; with ``keep_all`` also where it doesn't exist, with NULLs.
+    Probes with a NULL entity or time get no rows.
     Exact for any history length: positions are equi-joined, never scanned.
     """
     pcols = probes.columns
@@ -311,7 +357,8 @@ def asof_match(
         F.col("_e").alias("_te"), F.col("_pos").alias("_rank"), "_m"
     )
     joined = probes_k.join(
-        ranked, (probes_k["_e"] == ranked["_te"]) & (probes_k["_want"] == ranked["_rank"]), "inner"
+        ranked, (probes_k["_e"] == ranked["_te"]) & (probes_k["_want"] == ranked["_rank"]),
+        "left" if keep_all else "inner",
     )
     return joined.select(
         *[F.col("_p")[cname].alias(cname) for cname in pcols],
@@ -357,5 +404,6 @@ __all__ = [
     "from_micros",
     "previous_row",
     "running_position",
+    "totals_in_force",
     "trailing_features",
 ]

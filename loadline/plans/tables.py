@@ -3,7 +3,7 @@ match grain."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadline.context import run_folder, workspace, write_table
@@ -57,12 +57,16 @@ def fixtures_upsert(spark: SparkSession, root: str) -> DataFrame:
     return write_table(current, path)
 
 
-def player_history_scd2(spark: SparkSession, root: str) -> DataFrame:
-    changes = read_table(spark, root, "player_changes")
-    hist = M.scd2_history(
+def player_history(changes: DataFrame) -> DataFrame:
+    """Dated team and position of each player."""
+    return M.scd2_history(
         changes, entity="player_id", time="changed_at", attrs=["team_id", "position"],
         order=["changed_at", "ingestion_ts", "change_id"],
     )
+
+
+def player_history_scd2(spark: SparkSession, root: str) -> DataFrame:
+    hist = player_history(read_table(spark, root, "player_changes"))
     return write_table(hist, run_folder(spark, root, "tables", "player_history"))
 
 
@@ -156,6 +160,14 @@ def injury_dataset_build(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(typed.schema).option("header", True).csv(path)
 
 
+def competition_tier() -> Column:
+    """Rank of the competition, compared exactly."""
+    tier = F.lit(OTHER_TIER)
+    for name, rank in COMPETITION_TIERS.items():
+        tier = F.when(F.col("competition") == name, F.lit(rank)).otherwise(tier)
+    return tier.cast("int")
+
+
 def enrich_player_match(spark: SparkSession, root: str) -> DataFrame:
     """One row per player and match with kickoff, temperature, tier, rest days and
     the number of distinct injury dates in the following seven days."""
@@ -167,11 +179,8 @@ def enrich_player_match(spark: SparkSession, root: str) -> DataFrame:
     temp = read_table(spark, root, "match_conditions").groupBy(
         F.col("match_id").alias("_cm")
     ).agg(F.avg("temperature_c").alias("temperature_c"))
-    tier = F.lit(OTHER_TIER)
-    for comp, t in reversed(list(COMPETITION_TIERS.items())):
-        tier = F.when(F.col("competition") == comp, F.lit(t)).otherwise(tier)
     base = grain.select(
-        "player_id", "match_id", "match_date", "minutes_played", tier.cast("int").alias("competition_tier")
+        "player_id", "match_id", "match_date", "minutes_played", competition_tier().alias("competition_tier")
     )
     with_prev = previous_row(base, entity="player_id", time="match_date", tiebreak="match_id",
                              cols=["match_date"])
