@@ -14,6 +14,7 @@ from loadline.operators.dedupe import latest_per_key
 from loadline.operators.joins import join_small
 from loadline.operators.silver import silver_injuries as _silver_injuries
 from loadline.operators.silver import MINUTES_MAX, MINUTES_MIN, split_appearances
+from loadline.operators.snapshots import read_parts, replace_parts
 from loadline.operators.stats import exact_quantile
 from loadline.operators.temporal import asof_match, trailing_features
 from loadline.plans import gold
@@ -249,20 +250,23 @@ def default_partition_date(appearances: DataFrame) -> dt.date:
 def gold_incremental(spark: SparkSession, root: str, partition_date: dt.date | None = None) -> DataFrame:
     """Build one match-date partition of the gold table and return its rows.
 
-    Only appearances from the look-back before the day are read and de-duplicated: all
-    versions of an appearance must carry the same match date. A day left without rows
-    replaces its partition by an empty one.
+    The appearances of the look-back before the day are read, and what was delivered later for
+    the same matches: a correction may have moved a match to another day. Other partitions stay as
+    they are, and a day without rows has none.
     """
     raw = read_table(spark, root, "appearances")
     day = partition_date or default_partition_date(raw)
     start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
     back = start - dt.timedelta(days=max(*gold.WORKLOAD_DAYS, gold.CONGESTION_DAYS))
     needed = (F.col("match_date") >= F.lit(back)) & (F.col("match_date") < F.lit(start + dt.timedelta(days=1)))
-    silver, _ = split_appearances(raw.where(needed))
+    matches = raw.where(needed & F.col("player_id").isNotNull()).groupBy("player_id", "match_id").agg(F.min("ingestion_ts").alias("first"))
+    since = matches.agg(F.min("first")).first()[0]
+    later = raw.where(F.col("ingestion_ts") >= F.lit(since)) if since else raw.limit(0)
+    silver, _ = split_appearances(join_small(later, matches.drop("first"), ["player_id", "match_id"], "left_semi"))
     rows = incremental_partition(silver, read_table(spark, root, "injuries"), day)
-    folder = workspace(spark, root, "gold", "incremental", f"partition_date={day}")
-    stored = write_table(rows.drop("partition_date"), folder)
-    return stored.select(F.lit(day).alias("partition_date"), *stored.columns)
+    table = workspace(spark, root, "gold", "incremental")
+    replace_parts(rows, table, F.col("partition_date").cast("string"), [day])
+    return read_parts(spark, table, rows.schema, [day])
 
 
 # -------------------------------------------------------------- feature view

@@ -13,6 +13,7 @@ from loadline.operators import maintenance as M
 from loadline.operators.dedupe import current_fixtures, latest_per_key
 from loadline.operators.silver import split_appearances
 from loadline.operators.silver import silver_injuries as _silver_injuries
+from loadline.operators.snapshots import merge_newest
 from loadline.operators.temporal import previous_row, running_position, trailing_features
 from loadline.functions.columns import status_rank
 from loadline.sources import pages as P
@@ -49,12 +50,10 @@ def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fixtures_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Current fixtures after applying the change feed, written as a new snapshot."""
+    """The standing table of current fixtures after applying the change feed to it."""
     changes = read_table(spark, root, "fixtures")
-    current = M.upsert(None, changes, ["match_id"], ["updated_at", status_rank("status")])
-    stamp = changes.agg(F.max(F.unix_micros("updated_at"))).first()[0]
-    path = workspace(spark, root, "tables", "fixtures_current", f"snapshot={stamp}")
-    return write_table(current, path)
+    table = workspace(spark, root, "tables", "fixtures_current")
+    return merge_newest(changes, table, ["match_id"], ["updated_at", status_rank("status")])
 
 
 def player_history(changes: DataFrame) -> DataFrame:

@@ -82,6 +82,15 @@ def test_days_one_by_one_equal_the_full_run(spark, feeds):
     assert features.gold_incremental(spark, feeds, (T + dt.timedelta(days=9)).date()).count() == 0
 
 
+def test_a_match_that_moved_leaves_its_old_day(spark, feeds):
+    moved = appearance(9, 1, 40, 70, match_id=102)
+    feed(spark, feeds, "appearances", [appearance(1, 1, 0, 60), appearance(2, 1, 3, 90), appearance(3, 1, 9, 30), moved])
+    whole = by_match(gold.gold_training(spark, feeds))
+    found = {day: by_match(features.gold_incremental(spark, feeds, (T + dt.timedelta(days=day)).date())) for day in (0, 3, 9, 40)}
+    assert found[3] == {} and whole[103][0] == 0.0
+    assert found[0] | found[9] | found[40] == whole and list(found[40]) == [102]
+
+
 def test_log_context_keeps_nested_values(spark, tmp_path):
     # A log line made up for this test.
     line = '{"ts":"2024-03-04T15:00:01.5Z","level":"ERROR","layer":"gold","context":{"n":3,"at":{"id":[1,2]}}}'

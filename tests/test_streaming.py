@@ -1,8 +1,12 @@
 import datetime as dt
 import tempfile
 
+from loadline.operators.silver import split_appearances
+from loadline.plans import gold
 from loadline.sources.tables import SCHEMAS
+from loadline.streaming import features as SF
 from loadline.streaming import injuries as SI
+from tests.feeds import T, appearance
 
 UTC = dt.timezone.utc
 
@@ -38,3 +42,30 @@ def test_injury_stream_keeps_first_report_and_sets_late_aside(spark):
                    (12, dt.date(2022, 3, 1)): 6}
     late = [r["injury_id"] for r in spark.read.parquet(f"{base}/late").collect()]
     assert late == [5]
+
+
+def test_feature_stream_follows_matches_to_another_day(spark, tmp_path):
+    rows = [appearance(1, 1, 0), appearance(2, 1, 2, 60), appearance(3, 2, 2), appearance(4, 1, 5, 30)]
+    later = [
+        appearance(12, 1, 9, 50, match_id=102),  # moved from day 2 to day 9
+        appearance(13, 2, 40, match_id=103),  # moved beyond the reach of its old day, which has no other match of player 2
+        appearance(5, 1, 7, 20, ingestion_ts=T + dt.timedelta(days=3)),
+    ]
+    late = [
+        appearance(11, 1, 1, match_id=101, ingestion_ts=T - dt.timedelta(days=9)),  # an old version of a newer one
+        appearance(14, 1, 5, 300, match_id=104, ingestion_ts=T + dt.timedelta(days=20)),
+        appearance(15, 1, 30, match_id=102, ingestion_ts=T + dt.timedelta(days=31)),
+    ]
+    schema = spark.createDataFrame([], SCHEMAS["appearances"]).schema
+
+    def table(some):
+        return spark.createDataFrame([tuple(r.get(f) for f in schema.names) for r in some], schema)
+
+    write = SF.feature_batch_writer(str(tmp_path / "seen"), str(tmp_path / "out"))
+    seen = []
+    for number, batch in enumerate((rows, later, late, late)):
+        seen += batch
+        write(table(batch), number)
+        got = SF.stream_features_table(spark, str(tmp_path / "out"))
+        want = gold.gold_features(split_appearances(table(seen))[0], None, for_training=False).select(*got.columns)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
