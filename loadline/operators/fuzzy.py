@@ -1,16 +1,18 @@
 """Fuzzy matching of names by Levenshtein distance without comparing all pairs.
 
 Candidate pairs come from an equi-join on name segments: split every
-reference name of length L into ``max_distance + 1`` consecutive segments.
-If two names are within ``max_distance`` edits, at least one segment occurs
+reference name of length L into ``max_distance + 2`` consecutive segments.
+If two names are within ``max_distance`` edits, at least two segments occur
 unchanged in the other name, shifted by at most ``max_distance`` positions
-(the pigeonhole argument of partition-based similarity joins). Each probe
+(the pigeonhole argument of partition-based similarity joins). So one segment
+can be spared: each reference name is indexed by all but its most common one, and
+a first name that a tenth of all people share brings no candidates. Each probe
 name therefore emits its substrings at those few positions for every length
 within reach, and the join key (length, segment number, text) finds every
 candidate. Spark's built-in ``levenshtein`` then checks each candidate.
 
 The match is exact: no pair within the distance is missed, and a probe name
-emits at most (2d + 1)^2 (d + 1) keys.
+emits at most (2d + 1)^2 (d + 2) keys.
 """
 
 from __future__ import annotations
@@ -49,21 +51,29 @@ def _segment_bounds(length: Column, i: Column, parts: int) -> tuple[Column, Colu
     return start, size
 
 
+SPARED = 1
+
+
 def segment_keys(names: DataFrame, name: str, max_distance: int) -> DataFrame:
-    """Index side: one row per (name, segment) with its length, number and text."""
-    parts = max_distance + 1
+    """Index side: the rarest segments of each name with its length, their number and text."""
+    parts = max_distance + 1 + SPARED
     length = F.length(F.col(name))
     rows = names.select(
         name, length.alias("len"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("seg")
     )
     start, size = _segment_bounds(F.col("len"), F.col("seg"), parts)
-    return rows.select(name, "len", "seg", F.substring(F.col(name), start + 1, size).alias("text"))
+    rows = rows.select(name, "len", "seg", F.substring(F.col(name), start + 1, size).alias("text"))
+    common = rows.groupBy("len", "seg", "text").count()
+    counted = rows.join(common, ["len", "seg", "text"]).groupBy(name, "len").agg(
+        F.slice(F.sort_array(F.collect_list(F.struct("count", "seg", "text"))), 1, max_distance + 1).alias("rarest")
+    )
+    return counted.select(name, "len", F.explode("rarest").alias("_key")).select(name, "len", "_key.seg", "_key.text")
 
 
 def probe_keys(names: DataFrame, name: str, max_distance: int) -> DataFrame:
     """Probe side: substrings of each name that can match a segment of a name
     whose length is within ``max_distance``."""
-    parts = max_distance + 1
+    parts = max_distance + 1 + SPARED
     d = max_distance
     length = F.length(F.col(name))
     rows = names.select(

@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadline.context import workspace, write_table
@@ -95,6 +95,26 @@ def leakage_violations(anchors: DataFrame, injuries: DataFrame) -> DataFrame:
     )
 
 
+#: Feeds mark an open end by the last instant that a timestamp can hold. No window can be counted from there.
+FIRST_TIME, END_OF_TIME = "0001-02-01", "9999-12-01"
+
+
+def countable(time: str) -> Column:
+    """Whether windows of days can be counted from ``time``."""
+    return (F.col(time) >= F.lit(FIRST_TIME).cast("timestamp")) & (F.col(time) < F.lit(END_OF_TIME).cast("timestamp"))
+
+
+def uncountable_features(silver: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Rows whose time no window can be counted from: all features NULL, each with the reason in ``failures``."""
+    anchors = gold_anchors(silver.where(~countable("match_date")))
+    computed = [c for c in columns if c not in anchors.columns]
+    reason = F.lit("match time out of range")
+    return anchors.select(
+        "*", *[F.lit(None).cast(columns[c]).alias(c) for c in computed],
+        F.array(*[F.struct(F.lit(c).alias("feature"), reason.alias("reason")) for c in computed]).alias("failures"),
+    )
+
+
 def screen_features(features: DataFrame) -> DataFrame:
     """Set feature values that are not usable numbers to NULL and list them in ``failures``.
 
@@ -188,8 +208,10 @@ def run_gold(
                 raise Q.DataLeakageError(r["feature"], r["player_id"], r["anchor_ts"], r["leaked_ts"])
         leakage = write_table(leakage, f"{base}/leakage_violations")
 
-    feats = gold_features(silver, inj, for_training=for_training, horizon_days=horizon_days)
-    screened = write_table(screen_features(feats), f"{base}/features")
+    timed = inj if inj is None else inj.where(countable("date_start"))
+    feats = gold_features(silver.where(countable("match_date")), timed, for_training=for_training, horizon_days=horizon_days)
+    screened = screen_features(feats).unionByName(uncountable_features(silver, dict(feats.dtypes)))
+    screened = write_table(screened, f"{base}/features")
     errors = write_table(feature_error_rows(screened), f"{base}/feature_errors")
     run = GoldRun(screened.drop("failures"), dq, gate_rows, quarantine, leakage, errors, paths={"base": base})
     if for_training:

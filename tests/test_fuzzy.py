@@ -1,6 +1,6 @@
 import random
 
-from loadline.operators.fuzzy import near_names, normalise_name
+from loadline.operators.fuzzy import near_names, normalise_name, segment_keys
 from loadline.plans.tables import resolve_names
 
 
@@ -66,3 +66,11 @@ def test_resolve_names_candidates_and_normalisation(spark):
     far = out["Totally Different"]
     assert far["candidates"] == [] and far["distance"] is None and far["resolved_id"] is None
     assert normalise_name("  A\tB  ") == "a b"
+
+
+def test_a_common_segment_brings_no_candidates(spark):
+    # Made-up names of one length, all with the same first name.
+    rnd = random.Random(3)
+    names = sorted({"maria " + "".join(rnd.choice("abcdefghij") for _ in range(10)) for _ in range(300)})
+    keys = segment_keys(spark.createDataFrame([(n,) for n in names], "r string"), "r", 2).collect()
+    assert len(keys) == 3 * len(names) and not [k for k in keys if k.text == "mari"]

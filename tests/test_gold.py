@@ -82,6 +82,21 @@ def test_days_one_by_one_equal_the_full_run(spark, feeds):
     assert features.gold_incremental(spark, feeds, (T + dt.timedelta(days=9)).date()).count() == 0
 
 
+def test_a_feature_that_fails_leaves_its_row(spark, feeds):
+    path = f"{feeds}/appearances.parquet"
+    rows = spark.createDataFrame(spark.read.parquet(path).collect(), SCHEMAS["appearances"])
+    # An open end, written as the last instant there is.
+    last = F.timestamp_micros(F.lit(2**63 - 1))
+    rows.withColumn("match_date", F.when(F.col("appearance_id") == 4, last).otherwise(F.col("match_date"))).write.mode("overwrite").parquet(path)
+    run = gold.run_gold(spark, feeds)
+    found = {r.match_id: r for r in run.features.drop("anchor_ts").collect()}
+    assert found.keys() == EXPECTED.keys() and found[103].workload_14d == 140.0
+    assert found[104].workload_7d is None and found[104].injured_next_7d is None and found[104].minutes_played == 45
+    errors = [tuple(r) for r in run.errors.select("player_id", "match_id", "feature", "reason").collect()]
+    assert (2, 104, "workload_7d", "match time out of range") in errors and {e[1] for e in errors} == {104}
+    assert run.summary.first().errors == len(errors) == 6
+
+
 def test_a_match_that_moved_leaves_its_old_day(spark, feeds):
     moved = appearance(9, 1, 40, 70, match_id=102)
     feed(spark, feeds, "appearances", [appearance(1, 1, 0, 60), appearance(2, 1, 3, 90), appearance(3, 1, 9, 30), moved])
