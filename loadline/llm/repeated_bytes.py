@@ -13,6 +13,7 @@ over a whole window form a block, and the block's smallest document decides whic
 from __future__ import annotations
 
 import gc
+import time
 import uuid
 from collections.abc import Iterator
 
@@ -34,6 +35,8 @@ STRETCH_BITS = 18
 #: Anchors that are indexed at a time; larger groups are split by document.
 GROUP_ANCHORS = 1 << 17
 MIX = tuple(np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
+#: Python passes on within about a second which plans it no longer refers to.
+RELEASE_S = 2
 NO_DOCUMENT = np.iinfo(np.int64).max
 
 
@@ -208,6 +211,7 @@ def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _release(spark: SparkSession) -> None:
     """Have Spark delete the shuffle files of steps whose results are stored: it does so once nothing refers to them."""
     gc.collect()
+    time.sleep(RELEASE_S)
     spark.sparkContext._jvm.System.gc()
 
 
