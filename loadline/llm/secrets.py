@@ -4,7 +4,9 @@ A random key cannot be compressed, even when the compressor already knows the te
 the usual identifiers. Strings in a sensitive context (after a word such as "key", "auth" or
 "bearer") are therefore measured by the bytes they add to a zstandard frame that is primed with a
 dictionary of identifiers and holds the surrounding text. Those that add nearly as many bytes as
-random characters would are reported beside the fixed patterns.
+random characters would are reported beside the fixed patterns. Names are new to the compressor as well, but
+consist of words that can be spoken, which random characters seldom form; they are no secrets, nor are
+record ids in the form of a UUID.
 """
 
 from __future__ import annotations
@@ -43,6 +45,12 @@ NEXT_LINE = re.compile(r"""(?:\\r)?(?:\\n|\r?\n)[ \t]*([A-Za-z0-9+/]+={0,2})(?=[
 CONTEXT = 256
 #: Compressed bytes per character at which a string counts as random; base64 text carries 0.75.
 NOVELTY = 0.6
+#: Words inside a name such as ``getUserName2``, and letters in a row that make one unspeakable.
+WORD = re.compile(r"[A-Z]?[a-z]{3,}|[A-Z]{4,}")
+VOWEL, CLUSTER = re.compile(r"[aeiouy]", re.IGNORECASE), re.compile(r"[^aeiouy]{5,}", re.IGNORECASE)
+#: Share of the letters and digits of a name that its words hold.
+WORDY = 0.7
+UUID = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", re.IGNORECASE)
 #: Names that code and configuration use all the time; they prime the compressor.
 IDENTIFIERS = (
     "access_token refresh_token client_id client_secret api_key apikey password username user_name authorization bearer "
@@ -67,6 +75,12 @@ class NoveltyMeter:
         return (len(self._compress(known + string.encode())) - len(self._compress(known))) / len(string)
 
 
+def is_name(string: str) -> bool:
+    """Whether a string is a UUID or mostly made of words, like file names and identifiers."""
+    words = (w for w in WORD.findall(string) if len(w) > 3 and VOWEL.search(w) and not CLUSTER.search(w))
+    return bool(UUID.fullmatch(string)) or sum(map(len, words)) >= WORDY * sum(c.isalnum() for c in string)
+
+
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """Spans (start, kind, end) of the fixed patterns; kinds count in the order of ``KINDS``."""
     found = []
@@ -94,7 +108,7 @@ def novel_spans(text: str, known: list[tuple[int, int, int]], meter: NoveltyMete
             if any(s <= start and at <= e for s, _, e in known):
                 end = at + REACH
                 continue
-            if not (any(c.isdigit() for c in string) and any(c.isalpha() for c in string)):
+            if not (any(c.isdigit() for c in string) and any(c.isalpha() for c in string)) or is_name(string):
                 continue
             around = text[max(0, start - CONTEXT) : start] + text[at : at + CONTEXT]
             if meter.bytes_per_character(string, around) < NOVELTY:
@@ -109,6 +123,12 @@ def novel_spans(text: str, known: list[tuple[int, int, int]], meter: NoveltyMete
     return found
 
 
+def all_spans(text: str, meter: NoveltyMeter) -> list[tuple[int, int, int]]:
+    """Spans of both kinds of secrets, by start."""
+    known = pattern_spans(text)
+    return sorted(known + novel_spans(text, known, meter))
+
+
 def find_secrets(docs: DataFrame, text: str = "text", spans: str = "secret_spans") -> DataFrame:
     """Add the secrets of each text as ``spans``: an array of (kind, start, end) by start, then kind.
 
@@ -127,34 +147,34 @@ def find_secrets(docs: DataFrame, text: str = "text", spans: str = "secret_spans
         for b in batches:
             rows = []
             for t in texts(b.column(at)):
-                known = pattern_spans(t)
-                found = sorted(known + novel_spans(t, known, meter))
-                rows.append([{"kind": KINDS[k], "start": s, "end": e} for s, k, e in found])
+                rows.append([{"kind": KINDS[k], "start": s, "end": e} for s, k, e in all_spans(t, meter)])
             yield pa.RecordBatch.from_arrays([*b.columns, pa.array(rows, kind)], names=names)
 
     return source.mapInArrow(run, source.withColumn(spans, empty).schema)
 
 
+def masked(text: str, spans: list[tuple[int, int, int]], mark: str) -> str:
+    """The text with each span (start, kind, end) replaced by ``mark``; overlapping spans are replaced together."""
+    kept, at = [], 0
+    for start, _, end in spans:
+        if start >= at:
+            kept += [text[at:start], mark]
+        at = max(at, end)
+    return "".join([*kept, text[at:]])
+
+
 def redact_secrets(docs: DataFrame, text: str = "text", mark: str = "[secret]") -> DataFrame:
     """The same rows with every secret in ``text`` replaced by ``mark``; a null text stays null."""
-    found = find_secrets(docs, text, "_secret_spans")
-    # Each step keeps the text up to a span's start and goes on after its end; overlapping spans join.
-    state = F.aggregate(
-        "_secret_spans",
-        F.struct(F.lit("").alias("done"), F.lit(0).alias("at")),
-        lambda s, x: F.struct(
-            F.when(
-                x["start"] >= s["at"],
-                F.concat(s["done"], F.substring(F.col(text), s["at"] + 1, x["start"] - s["at"]), F.lit(mark)),
-            )
-            .otherwise(s["done"])
-            .alias("done"),
-            F.greatest(s["at"], x["end"]).alias("at"),
-        ),
-    )
-    rest = F.substring(F.col(text), state["at"] + 1, F.length(text))
-    redacted = F.when(F.size("_secret_spans") > 0, F.concat(state["done"], rest)).otherwise(F.col(text))
-    return found.withColumn(text, redacted).drop("_secret_spans")
+    small_batches(docs.sparkSession)
+    at = docs.columns.index(text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        meter = NoveltyMeter()
+        for b in batches:
+            clean = [t and masked(t, all_spans(t, meter), mark) for t in b.column(at).to_pylist()]
+            yield b.set_column(at, b.schema.field(at), pa.array(clean, b.schema.field(at).type))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def _joined(spans: Column) -> Column:
