@@ -3,15 +3,16 @@
 A page is read as text blocks, each under the path of block elements that hold it. Per path,
 text length and punctuation per block are fused into one score, smoothed over neighbouring paths in
 page order. Blocks whose path scores above the page's threshold are content. The nearest element that
-holds all content brings back its headings and lists, which are too short to score. Elements that name
-themselves boilerplate never score, and if a page marks an article, nothing outside it counts.
+holds all content brings back its headings and lists, which are too short to score. If a page marks an
+article, nothing outside it counts. Names such as "comments" take an element out as long as other text
+remains; names that articles use too, such as "alert", only lower the score of its paths.
 """
 
 from __future__ import annotations
 
 import math
-import posixpath
 import re
+from collections import Counter
 from collections.abc import Container, Iterator
 from html.parser import HTMLParser
 
@@ -42,61 +43,79 @@ IMPLIED_ENDS = {
     "td": ({"td", "th"}, {"tr", "table"}),
     "th": ({"td", "th"}, {"tr", "table"}),
 }
-#: Words in class, id or role that mark menus, adverts, notices, comments and the like.
-BOILERPLATE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|gdpr|masthead|"
-    r"menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related|replies|respond|share|"
-    r"sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget|complementary|contentinfo|alert)(?:$|[\s_-])",
-    re.IGNORECASE,
+
+
+def _names(words: str) -> re.Pattern[str]:
+    return re.compile(rf"(?:^|[\s_-])(?:{words})(?:$|[\s_-])", re.IGNORECASE)
+
+
+#: Words in class, id or role that mark menus, adverts, comments and the like.
+BOILERPLATE_NAMES = _names(
+    r"ads?|advert\w*|adsense|breadcrumbs?|comments?|cookies?|consent|disqus|footer|gdpr|masthead|menu|modal|nav|navbar|"
+    r"navigation|newsletter|pagination|popup|replies|respond|sidebar|signup|sponsor\w*|subscribe|toolbar|"
+    r"complementary|contentinfo"
 )
+#: Words that may do so, but also name parts of articles.
+DOUBTFUL_NAMES = _names(r"alert|banner|notices?|promo\w*|related|share|sharing|social|widget")
+#: What such a name takes off the score of a path, which is a logarithm.
+DOUBT = math.log(2)
 ARTICLE_TAGS = ("article", "main")
 ABOVE_PARAGRAPH = BLOCK_TAGS - {"p"}
 NOTHING: frozenset[str] = frozenset()
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Besides headings, elements whose text belongs to the article around it however short it is.
 SHORT_TEXTS = frozenset("li dt dd blockquote pre figcaption caption th td".split())
+ENDS_OF_PATHS = HEADINGS | SHORT_TEXTS | {"p", "ul", "ol", "dl"}
 #: Score of a short line without punctuation: its length.
 SHORT_LINE = 25
 PUNCTUATION = re.compile(r"[.,;:!?…、。！，？]")
 
 
-def _named_boilerplate(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-    """Whether an element is hidden or calls itself a menu, advert, notice or the like."""
-    if any(k == "hidden" for k, _ in attrs):
-        return True
-    names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-    return bool(names and tag not in ("html", "body", *ARTICLE_TAGS) and BOILERPLATE_NAMES.search(names))
-
-
-Block = tuple[str, str, str]
-
-
-class _Blocks(HTMLParser):
-    """Collects (path, text, place) for every text block outside boilerplate, in page order.
+class _Page(HTMLParser):
+    """Text blocks outside boilerplate, each with the number of the block element that holds it, in page order.
 
-    A path names the block elements around a text by their tags, a place by their numbers on the page.
+    Elements are numbered from 1 as they open; 0 is the page. Lists tell each element's parent, its path
+    (the tags above it, as a number), and the nearest heading, short text, doubtful or named element around it.
     """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[Block] = []
-        self._open: list[tuple[str, str, str, bool]] = []  # tag, path, place, dropped
-        self._number = 0
+        self.blocks: list[tuple[int, str]] = []
+        self.tags, self.parent, self.path = [""], [0], [0]
+        self.heading, self.short, self.doubtful, self.named, self.article, self.main = ([0] for _ in range(6))
+        self._paths: dict[tuple[int, str, bool], int] = {}
+        self._open: list[tuple[str, int, bool]] = []  # tag, element, dropped
+        self._opened: Counter[str] = Counter()  # open elements by tag
         self._text: list[str] = []
 
+    def _element(self, tag: str, above: int, names: str) -> int:
+        number = len(self.tags)
+        doubtful = bool(names and DOUBTFUL_NAMES.search(names))
+        self.tags.append(tag)
+        self.parent.append(above)
+        self.path.append(self._paths.setdefault((self.path[above], tag, doubtful), len(self._paths) + 1))
+        for nearest, here in ((self.heading, tag in HEADINGS), (self.short, tag in SHORT_TEXTS), (self.doubtful, doubtful)):
+            nearest.append(number if here else nearest[above])
+        named = bool(names and BOILERPLATE_NAMES.search(names))
+        for outermost, here in ((self.named, named), (self.article, tag == "article"), (self.main, tag == "main")):
+            outermost.append(outermost[above] or (number if here else 0))
+        return number
+
     def _end_block(self) -> None:
         if self._text:
             text = " ".join("".join(self._text).split())
             self._text = []
             if text:
-                path, place = self._open[-1][1:3] if self._open else ("", "")
-                self.blocks.append((path, text, place))
+                self.blocks.append((self._open[-1][1] if self._open else 0, text))
 
     def _close(self, kinds: Container[str], within: Container[str]) -> None:
         """Close the nearest open element of ``kinds`` unless one of ``within`` stands before it."""
+        if not any(self._opened[k] for k in kinds):
+            return
         for at in range(len(self._open) - 1, -1, -1):
             tag = self._open[at][0]
             if tag in kinds:
+                self._opened.subtract(t for t, *_ in self._open[at:])
                 del self._open[at:]
                 return
             if tag in within:
@@ -112,17 +131,21 @@ class _Blocks(HTMLParser):
                 self._close(*IMPLIED_ENDS[tag])
         if tag in VOID_TAGS:
             return
-        path, place, dropped = self._open[-1][1:] if self._open else ("", "", False)
-        if not dropped:
-            dropped = (
-                tag in DROPPED_TAGS
-                or (tag == "header" and not any(f"/{a}" in path for a in ARTICLE_TAGS))
-                or bool(attrs and _named_boilerplate(tag, attrs))
-            )
+        element, dropped = self._open[-1][1:] if self._open else (0, False)
+        names = ""
+        if attrs and tag not in ("html", "body", *ARTICLE_TAGS):
+            names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
+        dropped = (
+            dropped
+            or tag in DROPPED_TAGS
+            or (tag == "header" and not (self.article[element] or self.main[element]))
+            or any(k == "hidden" for k, _ in attrs)
+            or bool(names and tag not in BLOCK_TAGS and BOILERPLATE_NAMES.search(names))
+        )
         if tag in BLOCK_TAGS:
-            self._number += 1
-            path, place = f"{path}/{tag}", f"{place}/{self._number}"
-        self._open.append((tag, path, place, dropped))
+            element = self._element(tag, element, names)
+        self._open.append((tag, element, dropped))
+        self._opened[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -133,20 +156,36 @@ class _Blocks(HTMLParser):
         self._close((tag,), NOTHING if tag in BLOCK_TAGS else BLOCK_TAGS)
 
     def handle_data(self, data: str) -> None:
-        if not (self._open and self._open[-1][3]):
+        if not (self._open and self._open[-1][2]):
             self._text.append(data)
 
     def close(self) -> None:
         super().close()
         self._end_block()
 
+    def common(self, elements: list[int]) -> int:
+        """The nearest element that holds all of ``elements``."""
+        last = list(range(len(self.tags)))  # the last element inside each
+        for number in range(len(last) - 1, 0, -1):
+            above = self.parent[number]
+            last[above] = max(last[above], last[number])
+        found = elements[0]
+        for number in elements[1:]:
+            while not found <= number <= last[found]:
+                found = self.parent[found]
+        return found
+
+
+Block = tuple[int, str]
 
-def _path_scores(blocks: list[Block]) -> dict[str, float]:
+
+def _path_scores(page: _Page, blocks: list[Block]) -> dict[int, float]:
     """Smoothed logarithm of each path's ratio: text length times punctuation, both per block."""
-    length: dict[str, int] = {}
-    marks: dict[str, int] = {}
-    count: dict[str, int] = {}
-    for path, text, _ in blocks:
+    length: dict[int, int] = {}
+    marks: dict[int, int] = {}
+    count: dict[int, int] = {}
+    for element, text in blocks:
+        path = page.path[element]
         length[path] = length.get(path, 0) + len(text)
         marks[path] = marks.get(path, 0) + len(PUNCTUATION.findall(text))
         count[path] = count.get(path, 0) + 1
@@ -157,57 +196,65 @@ def _path_scores(blocks: list[Block]) -> dict[str, float]:
     return {p: 0.125 * raw[max(i - 1, 0)] + 0.75 * raw[i] + 0.125 * raw[min(i + 1, last)] for i, p in enumerate(paths)}
 
 
-def _content(blocks: list[Block]) -> list[bool]:
+def _content(page: _Page, blocks: list[Block]) -> list[bool]:
     """Which blocks have a path that scores over a third of the way from a short line to the page's usual text."""
-    scores = _path_scores(blocks)
-    usual = sum(scores[path] * len(text) for path, text, _ in blocks) / sum(len(text) for _, text, _ in blocks)
+    by_path = _path_scores(page, blocks)
+    scores = [by_path[page.path[e]] for e, _ in blocks]
+    usual = sum(s * len(text) for s, (_, text) in zip(scores, blocks)) / sum(len(text) for _, text in blocks)
     short = math.log(SHORT_LINE)
-    return [usual <= short or scores[path] >= short + (usual - short) / 3 for path, _, _ in blocks]
-
-
-def _article(path: str) -> str:
-    """The outermost article element on a path; empty if there is none."""
-    parts = path.split("/")
-    return next(("/".join(parts[: i + 1]) for i, tag in enumerate(parts) if tag in ARTICLE_TAGS), "")
+    least = short + (usual - short) / 3
+    return [
+        s - DOUBT >= least if page.doubtful[e] else usual <= short or s >= least for s, (e, _) in zip(scores, blocks)
+    ]
 
 
-def _holder(path: str, place: str) -> str:
-    """Place of the element that holds the paragraph, heading, list or the like at the end of a path."""
-    tags, numbers = path.split("/"), place.split("/")
-    while len(tags) > 1 and tags[-1] in HEADINGS | SHORT_TEXTS | {"p", "ul", "ol", "dl"}:
-        tags.pop()
-    return "/".join(numbers[: len(tags)]) or "/"
+def _in_article(page: _Page, blocks: list[Block]) -> list[Block]:
+    """The blocks of the page's article: its largest one, others at least half as long, and what ``main`` adds to it."""
+    part = [page.article[e] or page.main[e] for e, _ in blocks]
+    held: Counter[int] = Counter()
+    for p, (_, text) in zip(part, blocks):
+        held[p] += len(text) if p else 0
+    best = max(held, key=held.__getitem__)
+    if not best:
+        return blocks
+    kept = {p for p in held if p and 2 * held[p] >= held[best]} | ({page.main[best]} - {0})
+    return [b for p, b in zip(part, blocks) if p in kept]
 
 
 def main_text(html: str) -> str:
     """The article of one page: its blocks in page order with an empty line between them; empty if there is none."""
-    parser = _Blocks()
-    parser.feed(html)
-    parser.close()
-    blocks = parser.blocks
+    page = _Page()
+    page.feed(html)
+    page.close()
+    # Elements that call themselves boilerplate go, unless nothing else on the page reads like text.
+    blocks = [b for b in page.blocks if not page.named[b[0]]]
+    if not any(len(text) > SHORT_LINE and PUNCTUATION.search(text) for _, text in blocks):
+        blocks = page.blocks if any(len(text) > 4 * SHORT_LINE for _, text in page.blocks) else blocks
     if not blocks:
         return ""
-    held: dict[str, int] = {}
-    for path, text, _ in blocks:
-        if article := _article(path):
-            held[article] = held.get(article, 0) + len(text)
-    if held:
-        best = max(held, key=held.__getitem__)
-        blocks = [b for b in blocks if _article(b[0]) == best]
-    kept = _content(blocks)
-    above = posixpath.commonpath([_holder(path, place) for (path, _, place), k in zip(blocks, kept) if k]).rstrip("/")
-    depth = above.count("/") + 1
-    # Tags of each block below that element; none for blocks outside it.
-    tags = [set(path.split("/")[depth:]) if place.startswith(f"{above}/") else NOTHING for path, _, place in blocks]
+    blocks = _in_article(page, blocks)
+    kept = _content(page, blocks)
+
+    def holder(element: int) -> int:
+        """The element around the paragraph, heading, list or the like that ``element`` is part of."""
+        while page.tags[element] in ENDS_OF_PATHS:
+            element = page.parent[element]
+        return element
+
+    content = [holder(e) for (e, _), k in zip(blocks, kept) if k]
+    above = page.common(content) if content else 0
+    # Elements are numbered as they open, so those around a block and after ``above`` are inside it.
+    heads = [page.heading[e] > above and not page.doubtful[e] for e, _ in blocks]
+    shorts = [page.short[e] > above and not page.doubtful[e] for e, _ in blocks]
     started = False
-    for i, content in enumerate(kept):  # a list before any heading or content is a menu
-        started = started or content or bool(tags[i] & HEADINGS)
-        kept[i] = content or bool(started and tags[i] & SHORT_TEXTS)
+    for i, content_block in enumerate(kept):  # a list before any heading or content is a menu
+        started = started or content_block or heads[i]
+        kept[i] = content_block or (started and shorts[i])
     followed = False
     for i in reversed(range(len(kept))):  # a heading needs text below it
-        kept[i] = kept[i] or bool(followed and tags[i] & HEADINGS)
+        kept[i] = kept[i] or (followed and heads[i])
         followed = followed or kept[i]
-    return "\n\n".join(text for (_, text, _), k in zip(blocks, kept) if k)
+    return "\n\n".join(text for (_, text), k in zip(blocks, kept) if k)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", text: str = "text") -> DataFrame:

@@ -1,4 +1,5 @@
 import gzip
+import time
 
 from loadline.llm import nearest, warc
 from loadline.llm.components import connected_components
@@ -27,6 +28,26 @@ def test_path_scores_select_the_blocks_of_an_article():
     assert main_text(page).split("\n\n") == ["Head", intro, long, long]
 
 
+def test_names_alone_do_not_remove_an_article():
+    story = " ".join(["The council met, and after a long debate it agreed on a plan; work begins in May."] * 5)
+    part = "The price rose by five per cent on Monday, its highest level since May, and fell again on Tuesday."
+    assert main_text(f'<div class="comment"><p>{story}</p></div>') == story
+    for name in ("share price", "alert level"):
+        page = f'<article><p>{story}</p><div class="{name}"><p>{part}</p></div><div class="share">Share this</div></article>'
+        assert main_text(page) == f"{story}\n\n{part}"
+    remarks = f'<div class="comments"><p>{story}</p><p>{story}</p></div>'
+    assert main_text(f"<p>{story}</p>{remarks}") == story
+    teaser = "<article><h2>Another story</h2><p>It also rained, they say.</p></article>"
+    assert main_text(f"<article><h1>One</h1><p>{story}</p></article>{teaser}") == f"One\n\n{story}"
+
+
+def test_deeply_nested_pages_take_linear_time():
+    for start in ("<div>", "<b>", "<p><b>x, y."):
+        began = time.monotonic()
+        assert main_text(start * 20_000 + "Some text, at last.").endswith("Some text, at last.")
+        assert time.monotonic() - began < 8
+
+
 def test_archives_read_back_what_was_written(spark, tmp_path):
     rows = [(3, "http://a/ b", "same"), (1, None, "same"), (2, "u", "WARC/1.1\r\n\r\n\r\ntrap"), (4, "u", None), (5, "u", "")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
