@@ -1,4 +1,9 @@
-"""Training corpus in five stages: filter, de-duplicate, decontaminate, redact and encode documents."""
+"""Training corpus in five stages: filter, de-duplicate, decontaminate, redact and encode documents.
+
+Each stage reads a stored Parquet table of documents. It judges rows one by one, so a null or repeated ``doc_id``
+neither saves a row nor takes others with it. Null and empty texts are copies of each other; otherwise they
+pass. Empty tables give empty tables, and columns beyond those of the documents are carried along.
+"""
 
 from __future__ import annotations
 
@@ -15,8 +20,18 @@ from loadline.operators.joins import join_small
 MOST_BROADCAST = 500_000
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return join_small(docs, rejected.select("doc_id"), "doc_id", "left_anti", max_rows=MOST_BROADCAST)
+def _with_rows(docs: DataFrame) -> DataFrame:
+    """The documents with ``row``, a key of each stored row: ids can be null or repeat, places in files can't."""
+    return docs.select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("row"))
+
+
+def _texts(rows: DataFrame) -> DataFrame:
+    """The texts under the keys of their rows, as operators take documents."""
+    return rows.select(F.col("row").alias("doc_id"), "text")
+
+
+def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    return join_small(rows, rejected, "row", "left_anti", max_rows=MOST_BROADCAST).drop("row")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -26,15 +41,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near copies: that with the smallest id."""
-    groups = near_duplicates.group_near_duplicates(docs)
-    return _without(docs, groups.where("doc_id <> component_id").checkpoint())
+    """One row of each group of near copies: that with the smallest id. Rows without an id come last."""
+    rows = _with_rows(docs)
+    groups = near_duplicates.group_near_duplicates(_texts(rows)).select(F.col("doc_id").alias("row"), "component_id")
+    members = groups.join(rows.select("row", "doc_id"), "row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
+    kept = members.groupBy("component_id").agg(first.alias("row")).select("row")
+    return _without(rows, groups.select("row").join(kept, "row", "left_anti").checkpoint())
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    found = decontamination.find_passages(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
-    return _without(docs, found.select("doc_id").distinct().checkpoint())
+    """Rows whose text holds no benchmark item."""
+    rows = _with_rows(docs)
+    found = decontamination.find_passages(_texts(rows), spark.read.parquet(f"{root}/benchmark.parquet"))
+    return _without(rows, found.select(F.col("doc_id").alias("row")).distinct().checkpoint())
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
