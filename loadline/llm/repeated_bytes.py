@@ -32,8 +32,10 @@ GRAM = 24
 BACK = WINDOW - GRAM  # how far a window reaches to the left of its anchor
 AROUND = BACK + WINDOW
 STRETCH_BITS = 18
-#: Anchors that are indexed at a time; larger groups are split by document.
+#: Anchors that are indexed at a time, unless one group has more.
 GROUP_ANCHORS = 1 << 17
+#: Largest group that one task indexes, in about 300 MB; larger ones are split by document.
+LARGEST_GROUP = 1 << 20
 MIX = tuple(np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 #: Python passes on within about a second which plans it no longer refers to.
 RELEASE_S = 2
@@ -219,7 +221,7 @@ def _shared_anchors(texts: DataFrame) -> DataFrame:
     """Anchors of several documents, with the smallest and the number of parts that its task is split into."""
     shared = _anchored(texts).groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
     shared = shared.where("first < last").select("anchor", "first", "n").checkpoint()
-    crowded = shared.groupBy("first").agg(F.ceil(F.sum("n") / GROUP_ANCHORS).alias("parts")).where("parts > 1").checkpoint()
+    crowded = shared.groupBy("first").agg(F.ceil(F.sum("n") / LARGEST_GROUP).alias("parts")).where("parts > 1").checkpoint()
     return join_small(shared, crowded, "first").select("anchor", "first", F.coalesce("parts", F.lit(1).cast("long")).alias("parts"))
 
 

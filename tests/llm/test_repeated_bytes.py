@@ -24,9 +24,9 @@ def plain_removal(rows, window=50):
     return sorted(found, key=str)
 
 
-@pytest.mark.parametrize("group", [1 << 17, 40])
+@pytest.mark.parametrize("group", [1 << 20, 40])
 def test_removal_equals_comparison_of_all_windows(spark, monkeypatch, group):
-    monkeypatch.setattr(repeated_bytes, "GROUP_ANCHORS", group)  # small groups are compared in parts
+    monkeypatch.setattr(repeated_bytes, "LARGEST_GROUP", group)  # small groups are compared in parts
     pick = random.Random(3)
 
     def text(n, letters="abcdefgh ,é語"):
