@@ -93,12 +93,12 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
 
     Both tables hold (``vec_id``, ``vector``) of integers. A query's own id is no candidate. Ties go to
     the smaller id; fewer candidates than ``k`` are all returned. Vectors of different length don't
-    meet. Repeated candidate rows count as often as they occur. Scores must fit 64 bits.
+    meet. Repeated candidate rows count as often as they occur, and every repeated query row gets its own ranks. Scores must fit 64 bits.
     """
     spark = queries.sparkSession
     checkpoint_dir(spark)
     small_batches(spark)
-    asked = _packed(queries, QUERY_BLOCK).withColumn("block", F.monotonically_increasing_id()).checkpoint()
+    asked = _packed(queries, QUERY_BLOCK).withColumn("block", F.monotonically_increasing_id() * QUERY_BLOCK).checkpoint()
     held = _packed(candidates, CANDIDATE_BLOCK).checkpoint()
     bound = candidates.select(F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x)).alias("m"))
     wide = queries.select(F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x)).alias("m"))
@@ -119,20 +119,21 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     pairs = dealt.join(visiting, ["share", "dims"])
 
     def unpacked(b: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
-        for near_ids, near, dims, ids, vectors, low in zip(*(b.column(i).to_pylist() for i in range(6))):
+        for near_ids, near, dims, ids, vectors, block, low in zip(*(b.column(i).to_pylist() for i in range(7))):
             shape = (-1, dims)
             own, theirs = np.frombuffer(ids, "<i8"), np.frombuffer(near_ids, "<i8")
             scores = _scores(np.frombuffer(vectors, "<i8").reshape(shape), np.frombuffer(near, "<i8").reshape(shape))
             known = np.frombuffer(low, "<i8") if low else None
-            yield own, theirs, scores, own[:, None] == theirs[None, :], known
+            rows = block + np.arange(len(own))  # a number for each query row, as ids may repeat
+            yield rows, own, theirs, scores, own[:, None] == theirs[None, :], known
 
-    count_schema = pa.schema([(n, pa.int64()) for n in ("query_id", "bin", "n")])
+    count_schema = pa.schema([(n, pa.int64()) for n in ("query", "bin", "n")])
     none = np.iinfo(np.int64).min
 
     def counted(width: int):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for b in batches:
-                for own, _, scores, same, low in unpacked(b):
+                for queries, _, _, scores, same, low in unpacked(b):
                     bins = scores // width
                     if low is not None:  # scores above the bin under refinement are counted together
                         top = low[:, None] + BINS
@@ -140,26 +141,26 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
                     bins[same] = none
                     row, at, n = _histograms(bins, k)
                     real = at != none
-                    yield batch(count_schema, own[row[real]], at[real], n[real])
+                    yield batch(count_schema, queries[row[real]], at[real], n[real])
 
         return run
 
-    result_schema = pa.schema([(n, pa.int64()) for n in ("query_id", "vec_id", "score")])
+    result_schema = pa.schema([(n, pa.int64()) for n in ("query", "query_id", "vec_id", "score")])
 
     def reached(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for own, theirs, scores, same, low in unpacked(b):
+            for queries, own, theirs, scores, same, low in unpacked(b):
                 order = np.argsort(theirs, kind="stable")
                 good = ((scores >= low[:, None]) & ~same)[:, order]
                 tied = good & (scores[:, order] == low[:, None])
                 good &= ~tied | (np.cumsum(tied, axis=1) <= k)  # of ties only the smallest ids can count
                 row, at = np.nonzero(good)
                 at = order[at]
-                yield batch(result_schema, own[row], theirs[at], scores[row, at])
+                yield batch(result_schema, queries[row], own[row], theirs[at], scores[row, at])
 
     def with_low(low: DataFrame | None) -> DataFrame:
         """Block pairs with the lowest value still in question per query, in the block's order."""
-        columns = ["near_ids", "near", "dims", "ids", "vectors"]
+        columns = ["near_ids", "near", "dims", "ids", "vectors", "block"]
         if low is None:
             return pairs.select(*columns, F.lit(None).cast("binary").alias("low"))
         lows = low.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("at", "low"))).alias("found"))
@@ -172,11 +173,11 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
 
         return pairs.join(lows.mapInArrow(run, "block long, low binary"), "block").select(*columns, "low")
 
-    members = asked.select("block", "ids").mapInArrow(_members, "block long, at int, query_id long").checkpoint()
+    members = asked.select("block", "ids").mapInArrow(_members, "block long, at int, query long").checkpoint()
     low = None
     while True:
-        bins = with_low(low).mapInArrow(counted(width), "query_id long, bin long, n long")
-        bins = bins.groupBy("query_id", "bin").agg(F.sum("n").alias("n"))
+        bins = with_low(low).mapInArrow(counted(width), "query long, bin long, n long")
+        bins = bins.groupBy("query", "bin").agg(F.sum("n").alias("n"))
         above = F.collect_list(F.struct((-F.col("bin")).alias("bin"), "n"))
         kth = F.aggregate(
             F.sort_array(above),
@@ -185,16 +186,16 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
                 (s["n"] + x["n"]).alias("n"), F.when(s["n"] < k, -x["bin"]).otherwise(s["bin"]).alias("bin")
             ),
         )["bin"]
-        found = bins.groupBy("query_id").agg(kth.alias("bin"))
+        found = bins.groupBy("query").agg(kth.alias("bin"))
         finer = max(width // BINS, 1)
         # A query without any candidate has no bin; nothing reaches the highest value.
         value = F.coalesce(F.col("bin") * (width // finer), F.lit(np.iinfo(np.int64).max - 2 * BINS))
-        low = members.join(found, "query_id", "left").select("block", "at", value.alias("low")).checkpoint()
+        low = members.join(found, "query", "left").select("block", "at", value.alias("low")).checkpoint()
         if width == 1:
             break
         width = finer
-    best = with_low(low).mapInArrow(reached, "query_id long, vec_id long, score long")
-    ranked = best.groupBy("query_id").agg(
+    best = with_low(low).mapInArrow(reached, "query long, query_id long, vec_id long, score long")
+    ranked = best.groupBy("query", "query_id").agg(
         F.slice(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("s"), "vec_id"))), 1, k).alias("best")
     )
     return ranked.select("query_id", F.posexplode("best")).select(
@@ -203,11 +204,11 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
 
 
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([("block", pa.int64()), ("at", pa.int32()), ("query_id", pa.int64())])
+    schema = pa.schema([("block", pa.int64()), ("at", pa.int32()), ("query", pa.int64())])
     for b in batches:
         for block, ids in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
-            found = np.frombuffer(ids, "<i8")
-            yield batch(schema, np.full(len(found), block), np.arange(len(found), dtype=np.int32), found)
+            at = np.arange(len(ids) // 8)
+            yield batch(schema, np.full(len(at), block), at.astype(np.int32), block + at)
 
 
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:

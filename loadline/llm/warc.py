@@ -27,6 +27,8 @@ from loadline.operators.joins import join_small
 RECORDS_PER_FILE = 1024
 #: Repeated payloads up to which their table is sent to every task instead of shuffling all pages.
 MOST_BROADCAST = 200_000
+#: Bytes unpacked at once: what precedes damage in a gzip member stays readable up to the piece before it.
+PIECE = 256
 END = b"\r\n\r\n"
 VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 START = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
@@ -44,10 +46,10 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def format_record(page_id: int, url: str | None, payload: bytes, first: int | None) -> bytes:
+def format_record(page_id: int | None, url: str | None, payload: bytes, first: int | None) -> bytes:
     """One record up to its closing blank lines: a response, or a revisit of page ``first`` without payload.
 
-    A revisit keeps the length of the payload it stands for in an extension field.
+    A revisit keeps the length of the payload it stands for in an extension field. A page without an id gets a random one.
     """
     revisit = first is not None and first != page_id
     body = b"" if revisit else payload
@@ -55,7 +57,7 @@ def format_record(page_id: int, url: str | None, payload: bytes, first: int | No
     fields = [
         "WARC/1.1",
         f"WARC-Type: {'revisit' if revisit else 'response'}",
-        f"WARC-Record-ID: <{RECORD_ID}{page_id}>",
+        f"WARC-Record-ID: <{uuid.uuid4().urn if page_id is None else f'{RECORD_ID}{page_id}'}>",
         f"WARC-Date: {WARC_DATE}",
         f"WARC-Target-URI: {target}",
         f"WARC-Payload-Digest: sha1:{payload_digest(payload)}",
@@ -77,21 +79,20 @@ def write_pages(
 
     Of pages with equal payloads of at least ``min_revisit_bytes`` bytes the one with the smallest
     ``page_id`` is a response and the others revisit it. A null ``html`` is an empty payload and a null
-    ``url`` an empty target. Pages without ``page_id`` can't be named by a record and are left out;
-    repeated rows each get a record, the first kind if they share the smallest id.
+    ``url`` an empty target. Pages without ``page_id`` get a random record id and are only revisits of pages
+    that have one; repeated rows each get a record, the first kind if they share the smallest id.
     """
     small_batches(pages.sparkSession)
     checkpoint_dir(pages.sparkSession)
     source = (
-        pages.where("page_id IS NOT NULL")
-        .select(F.col("page_id").cast("long").alias("page_id"), F.col("url"), F.coalesce("html", F.lit("")).alias("html"))
+        pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"))
         .withColumn("digest", F.sha1("html"))
     )
     repeated = (
         source.where(F.octet_length("html") >= min_revisit_bytes)
         .groupBy("digest")
-        .agg(F.min("page_id").alias("first"), F.max("page_id").alias("last"))
-        .where("first < last")
+        .agg(F.min("page_id").alias("first"), F.count("*").alias("rows"))
+        .where("rows > 1 AND first IS NOT NULL")
         .select("digest", "first")
         .checkpoint()
     )
@@ -139,35 +140,44 @@ def _parse(data: bytes, at: int) -> tuple[dict[str, str], bytes, int] | str:
     return fields, block, end + len(END)
 
 
-def _member(data: bytes, at: int) -> tuple[bytes, int] | str:
-    """Content and end of the gzip member at ``at``, or why it isn't valid."""
+def _member(data: bytes, at: int) -> tuple[bytes, int, str | None]:
+    """Content of the gzip member at ``at`` as far as it can be read, where that ends, and why it isn't whole."""
     unpack = zlib.decompressobj(zlib.MAX_WBITS | 16)
+    parts = []
+    end = at
     try:
-        content = unpack.decompress(memoryview(data)[at:])
+        while end < len(data) and not unpack.eof:
+            parts.append(unpack.decompress(data[end : end + PIECE]))
+            end = min(end + PIECE, len(data))
     except zlib.error as e:
-        return f"damaged gzip member ({e})"
-    return (content, len(data) - len(unpack.unused_data)) if unpack.eof else "gzip member without end"
+        return b"".join(parts), end, f"damaged gzip member ({e})"
+    return b"".join(parts), end - len(unpack.unused_data), None if unpack.eof else "gzip member without end"
 
 
 def salvage(data: bytes) -> Iterator[tuple[str, int, int, str | None, dict[str, str], bytes]]:
     """Everything in an archive as (kind, start, end, reason, fields, payload): records, and gaps between them.
 
-    Plain records and gzip members may follow each other. Offsets are those in ``data``. A gap's
-    reason is that of the first failed check in it.
+    Plain records and gzip members may follow each other. Offsets are those in ``data``; what a member
+    holds has the member's. A gap's reason is that of the first failed check in it. Records that can still
+    be read from a damaged member come before the gap that covers it.
     """
     at = 0
     gap: tuple[int, str] | None = None
     while at < len(data):
         found: list = []
         if data[at : at + 2] == b"\x1f\x8b":
-            result = _member(data, at)
-            if not isinstance(result, str):
-                content, end = result
-                inner = list(salvage(content))
-                if inner and inner[0][0] == "record":
-                    found = [(kind, at, end, reason, f, p) for kind, _, _, reason, f, p in inner]
-                else:
-                    result = inner[0][3] if inner else "empty gzip member"
+            content, end, result = _member(data, at)
+            inner = [(kind, at, end, reason, f, p) for kind, _, _, reason, f, p in salvage(content)]
+            if result:
+                inner = [part for part in inner if part[0] == "record"]
+                if inner and gap:
+                    yield "gap", gap[0], at, gap[1], {}, b""
+                    gap = None
+                yield from inner
+            elif any(part[0] == "record" for part in inner):
+                found = inner
+            else:
+                result = inner[0][3] if inner else "empty gzip member"
         else:
             result = _parse(data, at)
             if not isinstance(result, str):
@@ -227,7 +237,7 @@ def page_archive(spark: SparkSession, root: str) -> DataFrame:
     write_pages(spark.read.parquet(f"{root}/pages.parquet").select("page_id", "url", "html"), path)
 
     def page(column: str) -> Column:
-        return F.substring(F.col(column), len(RECORD_ID) + 1, 20).cast("long")
+        return F.substring(F.col(column), len(RECORD_ID) + 1, 20).try_cast("long")
 
     return (
         read_archives(spark, path)

@@ -1,4 +1,5 @@
 import gzip
+import random
 import time
 
 from loadline.llm import nearest, warc
@@ -63,6 +64,15 @@ def test_archives_read_back_what_was_written(spark, tmp_path):
     }
 
 
+def test_pages_without_an_id_are_archived(spark, tmp_path):
+    rows = [(None, "u", "same"), (7, "u", "same"), (None, "u", "other"), (None, "u", "other")]
+    warc.write_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "archive"))
+    found = warc.read_archives(spark, str(tmp_path / "archive")).collect()
+    kinds = sorted((r.record_type, r.full_length, r.refers_to or "") for r in found)
+    assert kinds == [("response", 4, ""), ("response", 5, ""), ("response", 5, ""), ("revisit", 4, "urn:page:7")]
+    assert len({r.record_id for r in found}) == 4
+
+
 def test_salvage_goes_on_after_damage():
     # Archives damaged on purpose.
     one, two, three = (warc.format_record(i, "u", f"page {i}".encode(), None) + warc.END for i in (1, 2, 3))
@@ -75,6 +85,12 @@ def test_salvage_goes_on_after_damage():
     found = list(warc.salvage(data))
     assert [f[0] for f in found] == ["record", "gap", "record", "gap"]
     assert [f[5] for f in found if f[0] == "record"] == [b"page 1", b"page 3"] and found[-1][2] == len(data)
+    # Records before and after a damaged one in the same member, and before the place where a member is cut.
+    found = list(warc.salvage(gzip.compress(broken + three + broken + one)))
+    assert [(f[0], f[5]) for f in found] == [("gap", b""), ("record", b"page 3"), ("gap", b""), ("record", b"page 1")]
+    noise = warc.format_record(4, "u", random.Random(1).randbytes(5000), None) + warc.END
+    found = list(warc.salvage(gzip.compress(one + two + noise)[:-2000] + gzip.compress(three)))
+    assert [(f[0], f[5]) for f in found] == [("record", b"page 1"), ("record", b"page 2"), ("gap", b""), ("record", b"page 3")]
     assert list(warc.salvage(b"")) == []
 
 
@@ -88,6 +104,9 @@ def test_nearest_equals_scoring_everything(spark):
         scored = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q)
         want |= {(q, rank + 1, i, -s) for rank, (s, i) in enumerate(scored[:7])}
     assert {tuple(r) for r in found} == want
+    twice = vectors.where("vec_id = 20")
+    again = nearest.nearest(twice.union(twice), vectors, 7).collect()
+    assert sorted(map(tuple, again)) == sorted([r for r in want if r[0] == 20] * 2)
     few = vectors.where("vec_id < 3")
     assert nearest.nearest(few, few, 7).count() == 6
     assert nearest.nearest(few.limit(0), few, 7).count() == 0
