@@ -83,8 +83,9 @@ def test_salvage_goes_on_after_damage():
     packed = gzip.compress(one)
     data = packed + gzip.compress(two)[:-9] + gzip.compress(three) + b"rest"
     found = list(warc.salvage(data))
-    assert [f[0] for f in found] == ["record", "gap", "record", "gap"]
-    assert [f[5] for f in found if f[0] == "record"] == [b"page 1", b"page 3"] and found[-1][2] == len(data)
+    # The second member is cut off, but its record is still whole.
+    assert [f[0] for f in found] == ["record", "record", "gap", "record", "gap"] and found[-1][2] == len(data)
+    assert [f[5] for f in found if f[0] == "record"] == [b"page 1", b"page 2", b"page 3"]
     # Records before and after a damaged one in the same member, and before the place where a member is cut.
     found = list(warc.salvage(gzip.compress(broken + three + broken + one)))
     assert [(f[0], f[5]) for f in found] == [("gap", b""), ("record", b"page 3"), ("gap", b""), ("record", b"page 1")]
