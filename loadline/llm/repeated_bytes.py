@@ -12,8 +12,6 @@ over a whole window form a block, and the block's smallest document decides whic
 
 from __future__ import annotations
 
-import gc
-import time
 import uuid
 from collections.abc import Iterator
 
@@ -24,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadline.context import checkpoint_dir, write_table
-from loadline.llm.batches import batch, documents, small_batches, utf8
+from loadline.llm.batches import batch, documents, release_steps, small_batches, utf8
 from loadline.operators.joins import join_small
 
 WINDOW = 50
@@ -37,8 +35,6 @@ GROUP_ANCHORS = 1 << 17
 #: Largest group that one task indexes, in about 300 MB; larger ones are split by document.
 LARGEST_GROUP = 1 << 20
 MIX = tuple(np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
-#: Python passes on within about a second which plans it no longer refers to.
-RELEASE_S = 2
 NO_DOCUMENT = np.iinfo(np.int64).max
 
 
@@ -210,13 +206,6 @@ def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _indexed(held)
 
 
-def _release(spark: SparkSession) -> None:
-    """Have Spark delete the shuffle files of steps whose results are stored: it does so once nothing refers to them."""
-    gc.collect()
-    time.sleep(RELEASE_S)
-    spark.sparkContext._jvm.System.gc()
-
-
 def _shared_anchors(texts: DataFrame) -> DataFrame:
     """Anchors of several documents, with the smallest and the number of parts that its task is split into."""
     shared = _anchored(texts).groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
@@ -237,12 +226,12 @@ def _repeated_stretches(texts: DataFrame) -> DataFrame:
     """Stretches (``key``, ``start``, ``stop``) covered by windows that also start in a smaller document."""
     spark = texts.sparkSession
     shared = _shared_anchors(texts)
-    _release(spark)
+    release_steps(spark)
     places = _anchored(texts).join(shared, "anchor").groupBy("key").agg(F.collect_set(F.struct("place", "first", "parts")).alias("places"))
     places = write_table(places, f"{checkpoint_dir(spark)}/places-{uuid.uuid4().hex}")
-    _release(spark)
+    release_steps(spark)
     stretches = _compared(texts, places)
-    _release(spark)
+    release_steps(spark)
     opened = stretches.where("open IS NOT NULL")
     seen = opened.groupBy("open").agg(F.min("doc_id").alias("first"))
     late = opened.join(seen, "open").where("doc_id > first")
