@@ -163,3 +163,39 @@ def test_features_equal_a_scan_of_the_whole_history(spark):
         assert got[key]["match_count_14d"] == len(window(14))
         assert got[key]["injured_next_7d"] == sum(
             p == player and at < t <= at + dt.timedelta(days=7) for p, t in events)
+
+
+def test_trailing_features_sort_rows_once(spark):
+    history = spark.createDataFrame([(1, dt.datetime(2024, 1, 1), 90)], "p long, t timestamp, m long")
+    plan = trailing_features(history, entity="p", time="t", value="m")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Sort") == 1 and "Window" not in plan
+
+
+def test_trailing_features_across_small_batches(spark):
+    # Windows, gaps and labels that reach over the ends of batches, buckets and players.
+    start = dt.datetime(2024, 3, 1)
+    rows = [(p, start + dt.timedelta(hours=7 * i * (p + 1)), float(i % 90)) for p in range(3) for i in range(120)]
+    rows.append((1, rows[130][1], float("nan")))
+    injuries = [(p, t + dt.timedelta(hours=h)) for p, t, _ in rows[::17] for h in (0, 5)]
+    history = spark.createDataFrame(rows, "p long, t timestamp, m double")
+    events = spark.createDataFrame(injuries, "p long, e timestamp")
+    day = dt.timedelta(days=1)
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        found = trailing_features(
+            history, entity="p", time="t", value="m", events=events, event_time="e", workload_days=(7,),
+            count_days=(14,), horizon_days=7, label="ahead", label_kind="count", bucket_days=30,
+        ).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    assert len(found) == len(rows)
+    for r in found:
+        past = [(t, m) for p, t, m in rows if p == r.p and t < r.t]
+        week = sum(m for t, m in past if t >= r.t - 7 * day)
+        assert r.workload_7d == week or (r.workload_7d != r.workload_7d and week != week)
+        assert r.match_count_14d == sum(t >= r.t - 14 * day for t, _ in past)
+        assert r.ahead == sum(p == r.p and r.t < e <= r.t + 7 * day for p, e in injuries)
+        times = sorted(t for t, _ in past if t >= r.t - 30 * day)
+        gaps = [(b - a).days for a, b in zip(times, times[1:])]
+        assert r.congestion_index == (sum(gaps) / len(gaps) if gaps else None)
