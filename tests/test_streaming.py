@@ -69,3 +69,17 @@ def test_feature_stream_follows_matches_to_another_day(spark, tmp_path):
         got = SF.stream_features_table(spark, str(tmp_path / "out"))
         want = gold.gold_features(split_appearances(table(seen))[0], None, for_training=False).select(*got.columns)
         assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_feature_stream_writes_one_file_a_day(spark, tmp_path):
+    schema = spark.createDataFrame([], SCHEMAS["appearances"]).schema
+    rows = [appearance(i, i, i % 2) for i in range(1, 30)]
+    batch = spark.createDataFrame([tuple(r.get(f) for f in schema.names) for r in rows], schema)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        SF.feature_batch_writer(str(tmp_path / "seen"), str(tmp_path / "out"))(batch, 0)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for table in ("seen/by_day", "out"):
+        days = list((tmp_path / table).glob("match_day=*"))
+        assert len(days) == 2 and all(len(list(d.glob("*.parquet"))) == 1 for d in days)
