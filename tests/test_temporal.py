@@ -199,3 +199,14 @@ def test_trailing_features_across_small_batches(spark):
         times = sorted(t for t, _ in past if t >= r.t - 30 * day)
         gaps = [(b - a).days for a, b in zip(times, times[1:])]
         assert r.congestion_index == (sum(gaps) / len(gaps) if gaps else None)
+
+
+def test_nearest_rows_are_found_without_a_join_on_positions(spark):
+    rows = spark.createDataFrame([(1, 10, days(-9)), (1, 11, days(-3)), (1, 12, days(-3)), (1, 13, T)], "p long, m long, t timestamp")
+    nearest = asof_match(rows, rows, entity="p", probe_time="t", target_time="t", target_tiebreak="m", target_cols=["m"],
+                         keep_all=True, bucket_days=1)
+    previous = previous_row(rows, entity="p", time="t", tiebreak="m", cols=["m"], bucket_days=1)
+    assert {r["m"]: r["m_m"] for r in nearest.collect()} == {10: None, 11: 10, 12: 10, 13: 12}
+    assert {r["m"]: r["prev_m"] for r in previous.collect()} == {10: None, 11: 10, 12: 11, 13: 12}
+    for found in (nearest, previous):
+        assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
