@@ -46,6 +46,14 @@ def test_training_rows_and_summary(spark, feeds):
         gold.run_gold(spark, feeds, leakage_mode="raise")
 
 
+def test_only_quarantined_rows_keep_columns_that_no_feature_needs(spark, feeds):
+    feed(spark, feeds, "appearances", [appearance(1, 1, 0, 60, team_id=7), appearance(2, 2, 3, 130, team_id=8)])
+    run = gold.run_gold(spark, feeds)
+    stored = spark.read.parquet(f"{run.paths['base']}/current_appearances")
+    assert {r["appearance_id"]: r["team_id"] for r in stored.collect()} == {1: None, 2: 8}
+    assert [(r["appearance_id"], r["team_id"]) for r in run.quarantine.collect()] == [(2, 8)]
+
+
 def test_gate_blocks_before_any_write(spark, feeds, tmp_path):
     feed(spark, feeds, "appearances", [appearance(1, 1, 0), appearance(2, None, 1)])
     with pytest.raises(DQCheckError):
