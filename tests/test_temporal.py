@@ -34,6 +34,13 @@ def features(spark, hist_rows, anchor_rows=None, event_rows=None, **kw):
 BASE = [(1, days(-d), m) for d, m in ((2, 70), (6, 30), (9, 55), (13, 20), (21, 80), (28, 15), (40, 99))]
 
 
+def test_events_exactly_at_an_anchor_are_marked_in_every_time_bucket(spark):
+    at = [(i, 1, days(i * 5, 18)) for i in range(80)]
+    events = [(1, t) for i, _, t in at if i % 3 == 0] + [(1, days(5)), (2, days(10, 18))]
+    found = features(spark, BASE, at, events, coincides="hit", bucket_days=30)
+    assert {i for i, r in found.items() if r["hit"]} == {i for i in range(80) if i % 3 == 0}
+
+
 def test_sums_and_mean_gap_of_one_history(spark):
     r = features(spark, BASE)[1]
     assert (r["workload_7d"], r["workload_14d"], r["workload_30d"]) == (100.0, 175.0, 270.0)
