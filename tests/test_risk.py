@@ -88,3 +88,13 @@ def test_an_injury_that_ends_before_it_starts_has_no_length(spark):
     found = silver_injuries(spark.createDataFrame([tuple(r.get(f) for f in schema.names) for r in reports], schema))
     assert rows(found.select("injury_id", "days_out", "severity"), ["injury_id"]) == {
         (1,): (None, None), (2,): (0, None), (3,): (9, "Moderate"), (4,): (None, None)}
+
+
+def test_association_reads_its_joined_rows_from_a_table(spark, tmp_path):
+    names = ["player_id", "match_id", risk.gold.LABEL, *risk.ASSOCIATED]
+    loads = [[(p * 7 + m * (i + 3) ** 2) % 11 for i in range(len(risk.ASSOCIATED))] for p in range(6) for m in range(8)]
+    features = spark.createDataFrame([(i // 8, i % 8, i % 3 % 2, *x) for i, x in enumerate(loads)], names)
+    teams = spark.createDataFrame([(p, m, p % 2) for p in range(6) for m in range(8)], ["player_id", "match_id", "team_id"])
+    stored = risk.associated_workloads(features, teams, str(tmp_path / "rows"))
+    assert spark.read.parquet(str(tmp_path / "rows")).count() == 48
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, risk.associated_workloads(features, teams).collect()))
